@@ -22,14 +22,20 @@ NOT_TEXT = frozenset(("script", "style", "template"))
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "classes", "children", "parent")
+    """An element; ``order[start:end]`` of its document are its descendant elements, in document order."""
 
-    def __init__(self, tag: str | None, attrs: dict[str, str], parent: Node | None):
+    __slots__ = ("tag", "attrs", "classes", "children", "parent", "order", "start", "end")
+
+    def __init__(self, tag: str | None, attrs: dict[str, str], parent: Node | None, order: list):
         self.tag = tag
         self.attrs = attrs
-        self.classes = frozenset(attrs.get("class", "").split())
+        cls = attrs.get("class")
+        self.classes = frozenset(cls.split()) if cls else frozenset()
         self.children: list[Node | str] = []
         self.parent = parent
+        self.order = order
+        self.start = len(order)
+        self.end = -1
 
     def get(self, name: str, default: str | None = None) -> str | None:
         return self.attrs.get(name, default)
@@ -37,12 +43,8 @@ class Node:
     def elements(self) -> list[Node]:
         return [c for c in self.children if isinstance(c, Node)]
 
-    def descendants(self):
-        stack = [c for c in reversed(self.children) if isinstance(c, Node)]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
+    def descendants(self) -> list[Node]:
+        return self.order[self.start:self.end]
 
     def strings(self):
         stack: list[Node | str] = list(reversed(self.children))
@@ -81,23 +83,37 @@ class Node:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node(None, {}, None)
+        self.order: list[Node] = []
+        self.root = Node(None, {}, None, self.order)
         self.stack = [self.root]
 
+    def _element(self, tag, attrs) -> Node:
+        parent = self.stack[-1]
+        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, parent, self.order)
+        self.order.append(node)
+        node.start = len(self.order)
+        parent.children.append(node)
+        return node
+
     def handle_starttag(self, tag, attrs):
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
-        if tag not in VOID:
+        node = self._element(tag, attrs)
+        if tag in VOID:
+            node.end = node.start
+        else:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: ("" if v is None else v) for k, v in attrs}, self.stack[-1])
-        self.stack[-1].children.append(node)
+        node = self._element(tag, attrs)
+        node.end = node.start
 
     def handle_endtag(self, tag):
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
+        stack = self.stack
+        for i in range(len(stack) - 1, 0, -1):
+            if stack[i].tag == tag:
+                n = len(self.order)
+                for node in stack[i:]:
+                    node.end = n
+                del stack[i:]
                 return
 
     def handle_data(self, data):
@@ -108,6 +124,9 @@ def parse(html: str) -> Node:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    n = len(builder.order)
+    for node in builder.stack:
+        node.end = n
     return builder.root
 
 
