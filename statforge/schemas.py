@@ -31,6 +31,9 @@ RAW_PAGES = _schema(
     ("html", S), ("fetched_at", TS), ("landed_at", TS),
 )
 
+# Clean page table: one row per page fetch with its status.
+PAGES = StructType(RAW_PAGES.fields + [StructField("status", S, True)])
+
 MATCH_RESULTS = _schema(
     ("match_id", L), ("date", S), ("year", I), ("month", I), ("match_time", S), ("team1", S), ("team2", S),
     ("score_team1", I), ("score_team2", I), ("event", S), ("stage", S), ("format", S), ("match_url", S),
