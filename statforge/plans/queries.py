@@ -21,6 +21,7 @@ from statforge.operators import boards as B
 from statforge.operators import completeness as C
 from statforge.operators import listing as L
 from statforge.operators import match_pages as M
+from statforge.operators import ratings as RT
 from statforge.operators import warehouse as W
 from statforge.operators.inspect import challenge_rows, filter_links, page_profile, retry_list, sample_match_pages
 from statforge.operators.merge import union_relaxed
@@ -361,3 +362,15 @@ def approx_rating_percentiles(spark: SparkSession, d: str) -> DataFrame:
 
 def leaderboard_cube_recompute(spark: SparkSession, d: str) -> DataFrame:
     return A.leaderboard_lattice(match_facts(spark, d))
+
+
+def team_elo(spark: SparkSession, d: str) -> DataFrame:
+    """Elo rating per team from the loaded matches, folded in (date, match_id) order."""
+    return RT.elo(_loaded(spark, d)["matches"])
+
+
+def player_rating_model(spark: SparkSession, d: str) -> DataFrame:
+    """Linear model of the player rating with held-out metrics, from the stored player and map rows."""
+    return RT.fit_rating_model(
+        RT.rating_features(read_stored(spark, d, "player_lines"), read_stored(spark, d, "map_results"))
+    )
