@@ -47,9 +47,12 @@ def seq_new(ts: str = "fetched_at", tie: str = "page_id") -> Column:
     )
 
 
-def keep_last(df: DataFrame, keys: list[str], order: str = SEQ) -> DataFrame:
-    """One row per key: the row with the greatest ``order``."""
-    cols = [c for c in df.columns if c not in keys and c != order]
+def keep_last(df: DataFrame, keys: list[str], order: str = SEQ, keep_order: bool = False) -> DataFrame:
+    """One row per key: the row with the greatest ``order``.
+
+    ``keep_order`` keeps the order column, as a later merge of the result needs it.
+    """
+    cols = [c for c in df.columns if c not in keys and c != order] + ([order] if keep_order else [])
     return df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(order)).alias("_r")).select(*keys, "_r.*")
 
 
@@ -88,6 +91,8 @@ def upsert(new_rows: DataFrame, path: str, schema: StructType, keys: list[str])
     table's and the batch's; a column missing on one side is null there.
     Returns the table after the merge.
     """
+    if SEQ not in new_rows.columns:
+        raise ValueError(f"new rows need the order column {SEQ} to merge by")
     spark = new_rows.sparkSession
     years = touched_years(new_rows)
     if not years:

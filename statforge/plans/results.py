@@ -132,7 +132,7 @@ def part_run(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
         rows = M.map_rows(extracted, series)
     else:
         rows = M.player_rows(extracted.drop("year").join(need.select("match_id", "year"), "match_id"))
-    rows = stage(keep_last(rows, keys), "new-" + part)
+    rows = stage(keep_last(rows, keys, keep_order=True), "new-" + part)
     work = new_work_dir(spark, "part-run")
     path = import_stored(spark, data_dir, work, [part])[part]
     upsert(rows, path, schema, keys)
@@ -187,8 +187,8 @@ def full_run(spark: SparkSession, data_dir: str, years: tuple[int, int] | None =
     }
     for part in ("maps", "stats"):
         name, schema, keys = TABLES[part]
-        rows = stage(keep_last(fresh[part].join(want[part], "match_id", "left_semi"), keys), "run-" + part)
+        rows = stage(keep_last(fresh[part].join(want[part], "match_id", "left_semi"), keys, keep_order=True), "run-" + part)
         upsert(rows, paths[part], schema, keys)
     name, schema, keys = TABLES["matches"]
-    upsert(stage(keep_last(new_headers, keys), "run-matches"), paths["matches"], schema, keys)
+    upsert(stage(keep_last(new_headers, keys, keep_order=True), "run-matches"), paths["matches"], schema, keys)
     return {p: spark.read.schema(TABLES[p][1]).parquet(paths[p]).select(*TABLES[p][1].names) for p in PARTS}
