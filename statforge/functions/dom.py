@@ -6,6 +6,10 @@ parser: void elements never nest, an end tag closes the nearest open element
 of that name (unmatched end tags are ignored), nothing is closed implicitly,
 and script, style and template bodies and comments are not text.
 
+Pages are tokenized by a few regular expressions that give the same events
+as the standard library parser for common markup, several times faster;
+a page with anything less common is handed to the standard parser whole.
+
 Selectors cover what the pages need: ``tag``, ``.cls``, ``tag.cls.cls2``
 compounds joined by descendant (space), child (``>``) and adjacent sibling
 (``+``) combinators.
@@ -13,6 +17,10 @@ compounds joined by descendant (space), child (``>``) and adjacent sibling
 
 from __future__ import annotations
 
+import re
+import string
+from html import unescape
+from html import parser as _hp
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -120,7 +128,116 @@ class _TreeBuilder(HTMLParser):
         self.stack[-1].children.append(data)
 
 
+class _Unusual(Exception):
+    """The page holds markup the quick tokenizer leaves to the full parser."""
+
+
+_ENDTAG = re.compile(r"</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>")
+_COMMENT_END = re.compile(r"--\s*>")
+_DOCTYPE = re.compile(r"<![dD][oO][cC][tT][yY][pP][eE]\s[^>]*>")
+_RAW_END = {t: re.compile(r"</\s*%s\s*>" % t, re.I) for t in ("script", "style")}
+_LETTERS = frozenset(string.ascii_letters)
+
+
+def _start_tag(html: str, i: int, builder: _TreeBuilder) -> int:
+    """One start tag at ``i``, tokenized exactly as the standard parser does; returns the end position."""
+    m = _hp.locatestarttagend_tolerant.match(html, i)
+    j = m.end()
+    if html.startswith(">", j):
+        endpos = j + 1
+    elif html.startswith("/>", j):
+        endpos = j + 2
+    else:
+        raise _Unusual
+    tag_m = _hp.tagfind_tolerant.match(html, i + 1)
+    k = tag_m.end()
+    tag = tag_m.group(1).lower()
+    attrs = []
+    while k < endpos:
+        am = _hp.attrfind_tolerant.match(html, k)
+        if not am:
+            break
+        name, rest, value = am.group(1, 2, 3)
+        if not rest:
+            value = None
+        elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
+            value = value[1:-1]
+        if value:
+            value = unescape(value)
+        attrs.append((name.lower(), value))
+        k = am.end()
+    end = html[k:endpos].strip()
+    if end == "/>":
+        builder.handle_startendtag(tag, attrs)
+        return endpos
+    if end != ">":
+        raise _Unusual
+    builder.handle_starttag(tag, attrs)
+    raw_end = _RAW_END.get(tag)
+    if raw_end is None:
+        return endpos
+    close = raw_end.search(html, endpos)
+    if close is None:
+        raise _Unusual
+    if close.start() > endpos:
+        builder.handle_data(html[endpos:close.start()])
+    builder.handle_endtag(tag)
+    return close.end()
+
+
+def _quick(html: str) -> _TreeBuilder:
+    """Tokenize common markup with a few regular expressions, giving the same events as the standard parser.
+
+    Anything else (a stray ``<``, processing instructions, marked sections,
+    tolerant end tags, unclosed raw-text elements) raises ``_Unusual``.
+    """
+    builder = _TreeBuilder()
+    i, n = 0, len(html)
+    while i < n:
+        j = html.find("<", i)
+        if j < 0:
+            j = n
+        if i < j:
+            builder.handle_data(unescape(html[i:j]))
+        if j >= n:
+            break
+        nxt = html[j + 1:j + 2]
+        if nxt in _LETTERS:
+            i = _start_tag(html, j, builder)
+        elif nxt == "/":
+            m = _ENDTAG.match(html, j)
+            if m is None:
+                raise _Unusual
+            builder.handle_endtag(m.group(1).lower())
+            i = m.end()
+        elif html.startswith("<!--", j):
+            m = _COMMENT_END.search(html, j + 4)
+            if m is None:
+                raise _Unusual
+            i = m.end()
+        else:
+            m = _DOCTYPE.match(html, j)
+            if m is None:
+                raise _Unusual
+            i = m.end()
+    return builder
+
+
 def parse(html: str) -> Node:
+    try:
+        builder = _quick(html)
+    except _Unusual:
+        builder = _TreeBuilder()
+        builder.feed(html)
+        builder.close()
+    n = len(builder.order)
+    for node in builder.stack:
+        node.end = n
+    return builder.root
+
+
+def parse_standard(html: str) -> Node:
+    """The same tree built by the standard library parser alone."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

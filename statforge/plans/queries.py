@@ -72,10 +72,12 @@ def landed_page_read(spark: SparkSession, d: str) -> DataFrame:
 
 
 def challenge_pages(spark: SparkSession, d: str) -> DataFrame:
+    """Landed pages that are bot-challenge pages rather than content, with the first marker found."""
     return challenge_rows(_landed(spark, d))
 
 
 def retry_pages(spark: SparkSession, d: str) -> DataFrame:
+    """URLs to fetch again: the latest fetch failed or was a challenge and no later fetch is usable."""
     return retry_list(_landed(spark, d))
 
 
@@ -96,15 +98,18 @@ def listing_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def listing_page_count(spark: SparkSession, d: str) -> DataFrame:
+    """Per results page: the total result count it announces and the listing pages of 100 that implies."""
     return L.page_counts(L.extract_listing(_landed(spark, d)))
 
 
 def listing_prefix(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl run and year, the results pages that count: offsets before the first missing, failed or empty page."""
     pages, _, rows = _listing(spark, d)
     return L.listing_prefix(pages, rows)
 
 
 def listing_page_limit(spark: SparkSession, d: str, n: int = 2) -> DataFrame:
+    """Counted listing rows of the first ``n`` counted results pages of each crawl run and year."""
     pages, _, rows = _listing(spark, d)
     return L.page_limit(rows, L.listing_prefix(pages, rows), n)
 
@@ -116,21 +121,25 @@ def _counted(spark: SparkSession, d: str):
 
 
 def new_match_ids(spark: SparkSession, d: str) -> DataFrame:
+    """Counted listed matches whose id is not yet stored in match_results for that year."""
     counted, _ = _counted(spark, d)
     return L.new_match_ids(counted, read_stored(spark, d, "match_results"))
 
 
 def results_batch_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per counted results page: matches listed, new, and already stored."""
     counted, prefix = _counted(spark, d)
     return L.batch_counts(counted, prefix, read_stored(spark, d, "match_results"))
 
 
 def sample_head_tail(spark: SparkSession, d: str) -> DataFrame:
+    """Per crawl run and year, the first five and last five counted listed matches."""
     counted, prefix = _counted(spark, d)
     return L.head_tail(counted, prefix)
 
 
 def sample_listed_matches(spark: SparkSession, d: str, seed: int = 7) -> DataFrame:
+    """Per year, listed matches to inspect by hand: five newest, five oldest, five drawn from a middle page."""
     pages, _, rows = _listing(spark, d)
     return sample_match_pages(rows, L.listing_prefix(pages, rows), seed)
 
@@ -138,77 +147,95 @@ def sample_listed_matches(spark: SparkSession, d: str, seed: int = 7) -> DataFra
 # ---- match pages --------------------------------------------------------------------------------
 
 def match_header_rows(spark: SparkSession, d: str) -> DataFrame:
+    """One header row per match: its latest usable match page joined with its chosen listing row."""
     return R.new_tables(R.landed(spark, d))["matches"].select(*schemas.MATCH_RESULTS.names)
 
 
 def match_map_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Map rows of each match page: the series row when stats exist, then one row per named map holder."""
     return R.new_tables(R.landed(spark, d))["maps"].select(*schemas.MAP_RESULTS.names)
 
 
 def match_player_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Per-player stat rows of each match page, by map section, team and side."""
     pages = _landed(spark, d)
     return M.player_rows(M.extract_match_pages(pages)).select(*schemas.PLAYER_LINES.names)
 
 
 def map_stats_alignment(spark: SparkSession, d: str) -> DataFrame:
+    """Per match page, whether map holders and stats sections line up."""
     return M.alignment(M.extract_match_pages(_landed(spark, d)))
 
 
 def upsert_match_results(spark: SparkSession, d: str) -> DataFrame:
+    """match_results after merging the parsed header rows: one row per key, new beats old, later beats earlier."""
     return R.upsert_part(spark, d, "matches")
 
 
 def upsert_map_results(spark: SparkSession, d: str) -> DataFrame:
+    """map_results after merging the parsed map rows with keep-last per key."""
     return R.upsert_part(spark, d, "maps")
 
 
 def upsert_player_lines(spark: SparkSession, d: str) -> DataFrame:
+    """player_lines after merging the parsed per-player rows with keep-last per key."""
     return R.upsert_part(spark, d, "stats")
 
 
 def maps_todo(spark: SparkSession, d: str) -> DataFrame:
+    """Stored matches with a link and no stored map rows in their year."""
     return R.todo(read_stored(spark, d, "match_results", ordered=True), read_stored(spark, d, "map_results"))
 
 
 def stats_todo(spark: SparkSession, d: str) -> DataFrame:
+    """Stored matches with a link and no stored player rows in their year."""
     return R.todo(read_stored(spark, d, "match_results", ordered=True), read_stored(spark, d, "player_lines"))
 
 
 def maps_part_run(spark: SparkSession, d: str) -> DataFrame:
+    """Maps-only rerun for stored matches without map rows; returns the new map rows."""
     return R.part_run(spark, d, "maps")
 
 
 def stats_part_run(spark: SparkSession, d: str) -> DataFrame:
+    """Stats-only rerun for stored matches without player rows; returns the new player rows."""
     return R.part_run(spark, d, "stats")
 
 
 def force_rebuild_years(spark: SparkSession, d: str, years: tuple[int, int] = (2018, 2020)) -> DataFrame:
+    """Drop the chosen years of the stored tables and rebuild them from the retained landed pages."""
     return R.force_rebuild(spark, d, years)["matches"]
 
 
 def results_full_run(spark: SparkSession, d: str) -> DataFrame:
+    """The whole results job: new matches in full plus missing parts of stored ones; returns match_results."""
     return R.full_run(spark, d)["matches"]
 
 
 # ---- leaderboards -------------------------------------------------------------------------------
 
 def team_board_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Team leaderboard pages to ranked board rows."""
     return B.page_board_rows(_landed(spark, d), "team")
 
 
 def player_board_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Player leaderboard pages to ranked board rows with the player's team."""
     return B.page_board_rows(_landed(spark, d), "player")
 
 
 def team_board_run(spark: SparkSession, d: str) -> DataFrame:
+    """Team leaderboard run: usable pages of cells not yet done become board rows; returns the board."""
     return BR.board_run(spark, d, "team").board
 
 
 def player_board_run(spark: SparkSession, d: str) -> DataFrame:
+    """Player leaderboard run: usable pages of cells not yet done become board rows; returns the board."""
     return BR.board_run(spark, d, "player").board
 
 
 def board_flush_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per leaderboard run and board: rows written, year folders touched and cells completed."""
     team, player = BR.board_run(spark, d, "team"), BR.board_run(spark, d, "player")
     return B.flush_counts(team.rows, team.marks, "team").unionByName(
         B.flush_counts(player.rows, player.marks, "player")
@@ -216,10 +243,12 @@ def board_flush_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def board_latest_snapshot(spark: SparkSession, d: str) -> DataFrame:
+    """The team board cleaned of repeated appends: each cell keeps the rows of its latest scrape."""
     return BR.clean_snapshots(spark, d)["team"]
 
 
 def board_rank_movement(spark: SparkSession, d: str) -> DataFrame:
+    """Rank changes of each team between consecutive scrapes of the same board cell."""
     return B.rank_movement(read_stored(spark, d, "team_board"))
 
 
@@ -229,22 +258,27 @@ def board_relaxed_append(spark: SparkSession, d: str, batch: DataFrame) -> DataF
 
 
 def remaining_team_combos(spark: SparkSession, d: str) -> DataFrame:
+    """Team grid cells still to crawl: the grid minus the cells marked in crawl_progress."""
     return C.remaining(spark, _progress(spark, d), "team")
 
 
 def remaining_player_combos(spark: SparkSession, d: str) -> DataFrame:
+    """Player grid cells still to crawl: the grid minus the cells marked in crawl_progress."""
     return C.remaining(spark, _progress(spark, d), "player")
 
 
 def completeness_by_year(spark: SparkSession, d: str) -> DataFrame:
+    """Per board and year: grid cells expected, done and missing, and stored rows."""
     return C.by_year(spark, _progress(spark, d), _boards(spark, d))
 
 
 def completeness_totals(spark: SparkSession, d: str) -> DataFrame:
+    """Per board over all years: expected, done, missing, stored rows and whether it is complete."""
     return C.totals(spark, _progress(spark, d), _boards(spark, d))
 
 
 def missing_combos_top10(spark: SparkSession, d: str) -> DataFrame:
+    """Per board and year: the first ten missing cells in grid order and how many more are missing."""
     return C.missing_top(spark, _progress(spark, d), C.BOARDS, 10)
 
 
@@ -256,6 +290,7 @@ def completeness_json(spark: SparkSession, d: str) -> DataFrame:
 
 
 def completeness_text(spark: SparkSession, d: str) -> DataFrame:
+    """The completeness report as padded text lines, also written as one text file."""
     lines = stage(C.report_lines(spark, _progress(spark, d), _boards(spark, d)), "completeness-lines")
     lines.orderBy("board", "line_no").select("line").coalesce(1).write.mode("overwrite").text(
         new_work_dir(spark, "completeness-text")
@@ -264,14 +299,17 @@ def completeness_text(spark: SparkSession, d: str) -> DataFrame:
 
 
 def progress_json_export(spark: SparkSession, d: str) -> DataFrame:
+    """Per board, the done keys as one sorted JSON array, the crawler's resume format."""
     return export_json(_progress(spark, d))
 
 
 def filter_link_discovery(spark: SparkSession, d: str) -> DataFrame:
+    """Distinct filter links on leaderboard pages in first-seen order, with their text."""
     return filter_links(_landed(spark, d))
 
 
 def board_page_profile(spark: SparkSession, d: str) -> DataFrame:
+    """Structure profile of leaderboard pages counted over the corpus."""
     return page_profile(_landed(spark, d))
 
 
@@ -284,55 +322,66 @@ def _load_into_empty(spark: SparkSession, d: str, year: int | None = None) -> st
 
 
 def warehouse_load(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
+    """Load the stored tables into empty warehouse tables (insert-or-ignore, keep first); returns matches."""
     folder = _load_into_empty(spark, d, year)
     W.load_counts(_sources(spark, d), None, year).write.mode("overwrite").parquet(os.path.join(folder, "_load_counts"))
     return spark.read.schema(schemas.WH_MATCHES).parquet(os.path.join(folder, "matches"))
 
 
 def warehouse_load_maps(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
+    """The warehouse maps table after a load into an empty target."""
     folder = _load_into_empty(spark, d, year)
     return spark.read.schema(schemas.WH_MAPS).parquet(os.path.join(folder, "maps"))
 
 
 def warehouse_load_player_lines(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
+    """The warehouse player stats table after a load into an empty target."""
     folder = _load_into_empty(spark, d, year)
     return spark.read.schema(schemas.WH_PLAYER_STATS).parquet(os.path.join(folder, "player_stats"))
 
 
 def warehouse_load_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Per warehouse table: rows read and rows inserted by one load into an empty target."""
     return W.load_counts(_sources(spark, d), None)
 
 
 def warehouse_reset_load(spark: SparkSession, d: str) -> DataFrame:
+    """Reset load: drop the warehouse tables and reload them from the stored tables; returns matches."""
     first = _load_into_empty(spark, d)
     fresh = W.reset_load(_sources(spark, d), first)
     return spark.read.schema(schemas.WH_MATCHES).parquet(os.path.join(fresh, "matches"))
 
 
 def orphan_rows(spark: SparkSession, d: str) -> DataFrame:
+    """Loaded map and player rows whose match is not in the loaded matches table."""
     return W.orphans(_loaded(spark, d))
 
 
 def constraint_rejects(spark: SparkSession, d: str) -> DataFrame:
+    """Source rows a warehouse load leaves out, each with its reason (a null or a repeated key)."""
     out = stage(W.rejects(_sources(spark, d)), "rejects")
     return out
 
 
 def match_facts(spark: SparkSession, d: str, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
+    """Each loaded player line with its map and match header, for a year range."""
     return W.facts(_loaded(spark, d), *years)
 
 
 # ---- analyses -----------------------------------------------------------------------------------
 
 def head_to_head(spark: SparkSession, d: str) -> DataFrame:
+    """Per pair of teams: meetings, series wins of each, draws and last meeting."""
     return A.head_to_head(_loaded(spark, d)["matches"])
 
 
 def event_summary(spark: SparkSession, d: str) -> DataFrame:
+    """Per year and event: matches, distinct teams, first and last match date."""
     return A.event_summary(_loaded(spark, d)["matches"])
 
 
 def lineup_changes(spark: SparkSession, d: str) -> DataFrame:
+    """Per team, players added and removed between consecutive matches with a known lineup."""
     mr = read_stored(spark, d, "match_results", ordered=True)
     cols = [c for c in mr.columns if c not in ("match_id", "_order")]
     last = mr.groupBy("match_id").agg(F.max_by(F.struct(*cols), F.col("_order")).alias("_r")).select("match_id", "_r.*")
@@ -340,27 +389,33 @@ def lineup_changes(spark: SparkSession, d: str) -> DataFrame:
 
 
 def player_form_rolling(spark: SparkSession, d: str) -> DataFrame:
+    """Per player and rated map, the mean rating over the player's last ten maps."""
     return A.rolling_form(match_facts(spark, d))
 
 
 def player_year_totals(spark: SparkSession, d: str, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
+    """Per player and year, series-level totals from the all-maps both-sides rows."""
     return A.player_year_totals(match_facts(spark, d, years))
 
 
 def team_map_records(spark: SparkSession, d: str) -> DataFrame:
+    """Per team and map: maps played, won, lost and rounds won and lost."""
     loaded = _loaded(spark, d)
     return A.team_map_records(loaded["matches"], loaded["maps"])
 
 
 def approx_distinct_players(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate distinct player names per year in the stored player rows."""
     return A.distinct_players(read_stored(spark, d, "player_lines"))
 
 
 def approx_rating_percentiles(spark: SparkSession, d: str) -> DataFrame:
+    """Approximate median and 90th percentile of player map ratings per map."""
     return A.rating_percentiles(match_facts(spark, d))
 
 
 def leaderboard_cube_recompute(spark: SparkSession, d: str) -> DataFrame:
+    """Player leaderboard cells recomputed from match facts over the (year, map) lattice."""
     return A.leaderboard_lattice(match_facts(spark, d))
 
 

@@ -44,3 +44,44 @@ def test_child_combinator_and_document_order():
     root = dom.parse("<div class='m'><div class='s'>1</div><div><div class='s'>2</div></div><div class='s'>3</div></div>")
     assert [n.text() for n in root.select(".m > .s")] == ["1", "3"]
     assert [n.text() for n in root.select(".m .s")] == ["1", "2", "3"]
+
+
+def _shape(node):
+    out = []
+
+    def rec(n, depth):
+        out.append((depth, n.tag, tuple(sorted(n.attrs.items())), n.start, n.end))
+        for c in n.children:
+            if isinstance(c, str):
+                out.append((depth + 1, "#", c))
+            else:
+                rec(c, depth + 1)
+
+    rec(node, 0)
+    return out
+
+
+QUICK_CASES = [
+    "<!DOCTYPE html><HTML><Body CLASS='x  y' data-v=\"a&gt;b\" hidden>t&nbsp;&#233;</Body></HTML>",
+    "<div a=1 b = '2' c=\"3\"/><br/><img src=x.png ><p>a<b>b</p>c</b>",
+    "<style>p{}</p></style><script type='t'>if (a<b) { x='</div>' }</SCRIPT >tail",
+    "<!-- c -- ><div>after</div><!---->x",
+    "<a href='/m?a=1&amp;b=2' title='x>y'>l</a></ div>",
+]
+# Markup the quick tokenizer leaves to the standard parser.
+FALLBACK_CASES = [
+    "<div>a < b</div>",
+    "<?xml version='1.0'?><div>x</div>",
+    "<div>x</div foo><span>y</span>",
+    "<script>never closed",
+    "<![CDATA[x]]><p>y</p>",
+    "<div class='open>x</div>",
+]
+
+
+def test_quick_tokenizer_builds_the_standard_tree():
+    for html in QUICK_CASES:
+        dom._quick(html)
+        assert _shape(dom.parse(html)) == _shape(dom.parse_standard(html)), html
+    for html in FALLBACK_CASES:
+        assert _shape(dom.parse(html)) == _shape(dom.parse_standard(html)), html
