@@ -9,7 +9,8 @@ chunk, and each chunk is one grouped task that folds its matches on top of
 the ratings the previous chunk wrote. Only the rating table (one row per
 team, bounded by the team pool) moves from chunk to chunk, through the
 shared folder, never through the driver. Counts and last dates per team are
-ordinary distributed aggregates.
+ordinary distributed aggregates. The same fold also gives each match's
+ratings before and after it (the rating history).
 
 The player rating model is a least-squares fit of the site's rating on
 per-round kills and deaths, damage per round and KAST (the share of rounds
@@ -39,9 +40,19 @@ CHUNK_ROWS = 2_000_000
 STATE = StructType([StructField("team", StringType()), StructField("rating", DoubleType())])
 _STAGED = StructType([
     StructField("_chunk", LongType()), StructField("_kind", LongType()), StructField("_key", LongType()),
+    StructField("match_id", LongType()), StructField("date", StringType()),
     StructField("team1", StringType()), StructField("team2", StringType()),
     StructField("s", DoubleType()), StructField("rating", DoubleType()),
 ])
+# Output of one folded chunk: kind 0 = a team's rating after the chunk, kind 1 = one rated match.
+_FOLDED = StructType([
+    StructField("kind", LongType()), StructField("team", StringType()), StructField("rating", DoubleType()),
+    StructField("match_id", LongType()), StructField("date", StringType()),
+    StructField("team1", StringType()), StructField("team2", StringType()),
+    StructField("rating1_before", DoubleType()), StructField("rating2_before", DoubleType()),
+    StructField("expected1", DoubleType()), StructField("score1", DoubleType()),
+    StructField("rating1_after", DoubleType()), StructField("rating2_after", DoubleType()),
+])
 
 
 def order_key() -> F.Column:
@@ -59,16 +70,33 @@ def _series_score() -> F.Column:
 
 
 def _fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one chunk: carried-in ratings (kind 0) then matches (kind 1) in key order."""
+    """Fold one chunk: carried-in ratings (kind 0) then matches (kind 1) in key order.
+
+    Returns the ratings after the chunk and one row per match with the
+    ratings before and after it.
+    """
     state = pdf[pdf["_kind"] == 0]
     ratings = dict(zip(state["team1"], state["rating"]))
     games = pdf[pdf["_kind"] == 1].sort_values("_key", kind="stable")
+    before1, before2, expected, after1, after2 = [], [], [], [], []
     for a, b, s in zip(games["team1"], games["team2"], games["s"]):
         ra, rb = ratings.get(a, START), ratings.get(b, START)
         ea = 1.0 / (1.0 + 10.0 ** ((rb - ra) / SCALE))
         ratings[a] = ratings.get(a, START) + K * (s - ea)
         ratings[b] = ratings.get(b, START) + K * ((1.0 - s) - (1.0 - ea))
-    return pd.DataFrame({"team": list(ratings), "rating": list(ratings.values())}, columns=["team", "rating"])
+        before1.append(ra)
+        before2.append(rb)
+        expected.append(ea)
+        after1.append(ratings[a])
+        after2.append(ratings[b])
+    teams = pd.DataFrame({"kind": 0, "team": list(ratings), "rating": list(ratings.values())})
+    played = pd.DataFrame({
+        "kind": 1, "match_id": games["match_id"].to_numpy(), "date": games["date"].to_numpy(),
+        "team1": games["team1"].to_numpy(), "team2": games["team2"].to_numpy(),
+        "rating1_before": before1, "rating2_before": before2, "expected1": expected,
+        "score1": games["s"].to_numpy(), "rating1_after": after1, "rating2_after": after2,
+    })
+    return pd.concat([teams, played], ignore_index=True).reindex(columns=_FOLDED.names)
 
 
 def _chunk_bounds(games: DataFrame, total: int, chunk_rows: int) -> list[int]:
@@ -81,8 +109,10 @@ def _chunk_bounds(games: DataFrame, total: int, chunk_rows: int) -> list[int]:
     return sorted({int(q) for q in qs})
 
 
-def elo(matches: DataFrame, chunk_rows: int = CHUNK_ROWS, folder: str | None = None) -> DataFrame:
-    """Per team: Elo rating after its last match, matches played and last match date.
+def fold_elo(
+    matches: DataFrame, chunk_rows: int = CHUNK_ROWS, folder: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Run the Elo fold over ``matches``: (rated match rows of all chunks, team ratings after the last chunk).
 
     ``matches`` holds one row per match with non-null teams and scores (the
     loaded warehouse matches).
@@ -91,7 +121,7 @@ def elo(matches: DataFrame, chunk_rows: int = CHUNK_ROWS, folder: str | None = N
     ship_package(spark)
     work = folder or new_work_dir(spark, "elo")
     games = matches.select(
-        order_key().alias("_key"), "team1", "team2", _series_score().alias("s")
+        order_key().alias("_key"), "match_id", "date", "team1", "team2", _series_score().alias("s")
     )
     total = games.count()
     bounds = _chunk_bounds(games, total, chunk_rows)
@@ -102,30 +132,53 @@ def elo(matches: DataFrame, chunk_rows: int = CHUNK_ROWS, folder: str | None = N
     staged_path = os.path.join(work, "matches")
     (
         games.select(
-            chunk.alias("_chunk"), F.lit(1).cast("long").alias("_kind"), "_key", "team1", "team2", "s",
-            F.lit(None).cast("double").alias("rating"),
+            chunk.alias("_chunk"), F.lit(1).cast("long").alias("_kind"), "_key", "match_id", "date",
+            "team1", "team2", "s", F.lit(None).cast("double").alias("rating"),
         )
         .repartition("_chunk")
         .write.mode("overwrite").partitionBy("_chunk").parquet(staged_path)
     )
     staged = spark.read.schema(_STAGED).parquet(staged_path)
     state = spark.createDataFrame([], STATE)
+    outputs = []
     for c in range(len(bounds) + 1):
         carried = state.select(
             F.lit(c).cast("long").alias("_chunk"), F.lit(0).cast("long").alias("_kind"),
-            F.lit(None).cast("long").alias("_key"), F.col("team").alias("team1"),
+            F.lit(None).cast("long").alias("_key"), F.lit(None).cast("long").alias("match_id"),
+            F.lit(None).cast("string").alias("date"), F.col("team").alias("team1"),
             F.lit(None).cast("string").alias("team2"), F.lit(None).cast("double").alias("s"), "rating",
         )
         part = staged.where(F.col("_chunk") == c).select(*_STAGED.names)
-        folded = carried.unionByName(part).groupBy("_chunk").applyInPandas(_fold, STATE)
-        path = os.path.join(work, f"ratings-{c}")
+        folded = carried.unionByName(part).groupBy("_chunk").applyInPandas(_fold, _FOLDED)
+        path = os.path.join(work, f"folded-{c}")
         folded.write.mode("overwrite").parquet(path)
-        state = spark.read.schema(STATE).parquet(path)
+        outputs.append(path)
+        state = spark.read.schema(_FOLDED).parquet(path).where(F.col("kind") == 0).select("team", "rating")
+    return spark.read.schema(_FOLDED).parquet(*outputs).where(F.col("kind") == 1), state
+
+
+def elo(matches: DataFrame, chunk_rows: int = CHUNK_ROWS, folder: str | None = None) -> DataFrame:
+    """Per team: Elo rating after its last match, matches played and last match date."""
+    _, last = fold_elo(matches, chunk_rows, folder)
     per_team = (
         matches.select("date", F.explode(F.array_distinct(F.array("team1", "team2"))).alias("team"))
         .groupBy("team").agg(F.count(F.lit(1)).alias("matches"), F.max("date").alias("last_date"))
     )
-    return state.join(per_team, "team").select("team", "rating", "matches", "last_date")
+    return last.join(per_team, "team").select("team", "rating", "matches", "last_date")
+
+
+def elo_history(matches: DataFrame, chunk_rows: int = CHUNK_ROWS, folder: str | None = None) -> DataFrame:
+    """Per match, in fold order: both teams' ratings before and after, team 1's expected and actual score,
+    and whether the result was an upset (the side rated lower before the match won)."""
+    h, _ = fold_elo(matches, chunk_rows, folder)
+    upset = (
+        ((F.col("rating1_before") < F.col("rating2_before")) & (F.col("score1") == 1.0))
+        | ((F.col("rating2_before") < F.col("rating1_before")) & (F.col("score1") == 0.0))
+    )
+    return h.select(
+        "match_id", "date", "team1", "team2", "rating1_before", "rating2_before", "expected1", "score1",
+        "rating1_after", "rating2_after", upset.alias("upset"),
+    )
 
 
 # ---- player rating model ------------------------------------------------------------------------

@@ -429,3 +429,13 @@ def player_rating_model(spark: SparkSession, d: str) -> DataFrame:
     return RT.fit_rating_model(
         RT.rating_features(read_stored(spark, d, "player_lines"), read_stored(spark, d, "map_results"))
     )
+
+
+def elo_match_history(spark: SparkSession, d: str) -> DataFrame:
+    """Per loaded match: both teams' Elo ratings before and after it, the expected score and upset flag."""
+    return RT.elo_history(_loaded(spark, d)["matches"])
+
+
+def team_form_rolling(spark: SparkSession, d: str) -> DataFrame:
+    """Per team and loaded match: the series result and the mean result over the team's last ten matches."""
+    return A.team_form(_loaded(spark, d)["matches"])

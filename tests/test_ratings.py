@@ -76,3 +76,22 @@ def test_rating_model_recovers_rule_on_held_out_rows(spark):
     assert out[("metric", "test_rows")] > 0
     assert out[("metric", "test_r2")] > 0.999
     assert out[("metric", "test_rmse")] < 1e-6 < out[("metric", "baseline_rmse")]
+
+
+def test_elo_history_equals_sequential_fold(spark):
+    rows = _matches(40, seed=11)
+    df = spark.createDataFrame(rows, "match_id long, date string, team1 string, team2 string, "
+                                     "score_team1 int, score_team2 int")
+    got = sorted(ratings.elo_history(df, chunk_rows=9).collect(), key=lambda r: (r.date, r.match_id))
+    r = {}
+    assert len(got) == len(rows)
+    for (mid, date, a, b, s1, s2), row in zip(sorted(rows, key=lambda m: (m[1], m[0])), got):
+        s = 1.0 if s1 > s2 else 0.0 if s1 < s2 else 0.5
+        ra, rb = r.get(a, 1500.0), r.get(b, 1500.0)
+        ea = 1.0 / (1.0 + 10.0 ** ((rb - ra) / 400.0))
+        r[a] = ra + 32.0 * (s - ea)
+        r[b] = rb + 32.0 * ((1.0 - s) - (1.0 - ea))
+        assert (row.match_id, row.team1, row.team2, row.score1) == (mid, a, b, s)
+        assert (row.rating1_before, row.rating2_before, row.expected1) == pytest.approx((ra, rb, ea))
+        assert (row.rating1_after, row.rating2_after) == pytest.approx((r[a], r[b]))
+        assert row.upset == ((ra < rb and s == 1.0) or (rb < ra and s == 0.0))
