@@ -43,10 +43,19 @@ def landed_pages(raw: DataFrame) -> DataFrame:
     """One row per page fetch, with its status.
 
     Repeated landings of a page_id are identical copies, so any one of them is
-    the fetch. The dedupe is a hash aggregate with a map-side partial step, so
-    a page landed many times is collapsed before the shuffle.
+    the fetch. The pages are hash-partitioned by page_id into the session's
+    shuffle partition count and deduplicated within that partitioning (one
+    shuffle). The count is explicit so that adaptive execution does not merge
+    the partitions by bytes: pages are few but costly to parse, and the
+    parsers downstream run one task per partition. Grouping by kind as well
+    changes nothing (copies are equal) but lets a later filter on kind reach
+    the scan, so a job over one kind never shuffles the other kinds' pages.
+    The status is computed before the shuffle (it depends on the row alone),
+    so a step that needs only ids and status, such as choosing the latest
+    fetch, shuffles small columns and not the html.
     """
-    return raw.dropDuplicates(["page_id"]).withColumn("status", page_status())
+    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return raw.withColumn("status", page_status()).repartition(n, "page_id").dropDuplicates(["page_id", "kind"])
 
 
 def usable(pages: DataFrame, kind: str | None = None) -> DataFrame:
