@@ -59,6 +59,11 @@ def landed(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = N
     raw = read_raw_pages(spark, table_path(data_dir, "raw_pages"))
     if years is not None:
         raw = raw.where(F.col("year").try_cast("int").between(years[0], years[1]))
+    return _landed_from(raw, match_pages)
+
+
+def _landed_from(raw: DataFrame, match_pages: bool = True) -> Landed:
+    """Parse and stage the listing and match pages of a raw page frame."""
     pages = landed_pages(raw)
     listing = stage(L.extract_listing(pages), "listing")
     rows = L.listing_rows(listing)
@@ -162,33 +167,47 @@ def force_rebuild(spark: SparkSession, data_dir: str, years: tuple[int, int], pa
     return out
 
 
-def full_run(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> dict[str, DataFrame]:
-    """Whole results job for a year range: new matches in full, plus missing maps/stats of stored ones.
+def full_run_into(
+    spark: SparkSession, raw_path: str, tables: dict[str, str], years: tuple[int, int] | None = None
+) -> dict[str, DataFrame]:
+    """Whole results job over the landed pages at ``raw_path`` into year-partitioned stored tables in place.
 
-    Resumable: matches already stored in a year are skipped; matches stored
-    without map or stat rows get those parts again from their latest page.
-    Writes maps and player rows first and match headers last.
+    ``tables`` maps each part (``matches``, ``maps``, ``stats``) to the folder
+    of its year-partitioned table. New matches are added in full; stored
+    matches without map or stat rows get those parts from their latest page.
+    Only the year partitions that receive rows are rewritten (staged first),
+    maps and player rows before match headers, so a stop between writes
+    leaves matches to redo rather than matches with missing parts. Running it
+    again adds nothing.
     """
-    work = new_work_dir(spark, "results")
-    src = landed(spark, data_dir, years)
-    paths = import_stored(spark, data_dir, work)
-    stored = {p: spark.read.schema(TABLES[p][1]).parquet(paths[p]) for p in PARTS}
+    raw = read_raw_pages(spark, raw_path)
+    if years is not None:
+        raw = raw.where(F.col("year").try_cast("int").between(years[0], years[1]))
+    src = _landed_from(raw)
+    stored = {p: spark.read.schema(TABLES[p][1]).parquet(tables[p]) for p in PARTS}
     fresh = new_tables(src)
     saved = stored["matches"].select("year", "match_id").distinct()
     new_headers = fresh["matches"].join(saved, ["year", "match_id"], "left_anti")
     new_ids = new_headers.select("match_id").distinct()
     want = {
-        "maps": new_ids.unionByName(
-            saved.join(stored["maps"].select("year", "match_id").distinct(), ["year", "match_id"], "left_anti").select("match_id")
-        ).distinct(),
-        "stats": new_ids.unionByName(
-            saved.join(stored["stats"].select("year", "match_id").distinct(), ["year", "match_id"], "left_anti").select("match_id")
-        ).distinct(),
+        part: new_ids.unionByName(
+            saved.join(stored[part].select("year", "match_id").distinct(), ["year", "match_id"], "left_anti")
+            .select("match_id")
+        ).distinct()
+        for part in ("maps", "stats")
     }
     for part in ("maps", "stats"):
         name, schema, keys = TABLES[part]
         rows = stage(keep_last(fresh[part].join(want[part], "match_id", "left_semi"), keys, keep_order=True), "run-" + part)
-        upsert(rows, paths[part], schema, keys)
+        upsert(rows, tables[part], schema, keys)
     name, schema, keys = TABLES["matches"]
-    upsert(stage(keep_last(new_headers, keys, keep_order=True), "run-matches"), paths["matches"], schema, keys)
-    return {p: spark.read.schema(TABLES[p][1]).parquet(paths[p]).select(*TABLES[p][1].names) for p in PARTS}
+    upsert(stage(keep_last(new_headers, keys, keep_order=True), "run-matches"), tables["matches"], schema, keys)
+    return {p: read_partitioned(spark, tables[p], TABLES[p][1]) for p in PARTS}
+
+
+def full_run(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None) -> dict[str, DataFrame]:
+    """Whole results job for a year range over ``data_dir``, run against year-partitioned copies of its
+    stored tables (made in a fresh work folder); returns the three tables after the run."""
+    work = new_work_dir(spark, "results")
+    paths = import_stored(spark, data_dir, work)
+    return full_run_into(spark, table_path(data_dir, "raw_pages"), paths, years)

@@ -26,3 +26,20 @@ def test_part_runs_fill_the_gaps(spark, sf0001):
         need = set(todo(spark, sf0001).toPandas().match_id)
         assert got.notna()[["match_id", "map_order", "year"]].all().all()
         assert set(got.match_id) <= need
+
+
+def test_full_run_in_place_twice_equals_once(spark, sf0001):
+    from statforge.plans import results as R
+    from statforge.session import new_work_dir
+    from statforge.sources.stored import table_path
+
+    paths = R.import_stored(spark, sf0001, new_work_dir(spark, "t-run"))
+    raw = table_path(sf0001, "raw_pages")
+    once = {p: df.toPandas() for p, df in R.full_run_into(spark, raw, paths).items()}
+    twice = {p: df.toPandas() for p, df in R.full_run_into(spark, raw, paths).items()}
+    for part in R.PARTS:
+        cols = list(once[part].columns)
+        assert rows(once[part], cols) == rows(twice[part], cols)
+    fresh = q.results_full_run(spark, sf0001).toPandas()
+    cols = list(fresh.columns)
+    assert rows(once["matches"], cols) == rows(fresh, cols)
