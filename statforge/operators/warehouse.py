@@ -94,10 +94,20 @@ def insert_or_ignore(t: Target, source: DataFrame, folder: str, year: int | None
     staged = new_work_dir(spark, "insert-" + t.name)
     rows.write.mode("overwrite").parquet(staged)
     new = spark.read.schema(t.schema).parquet(staged)
-    new.write.mode("append").option("compression", "zstd").parquet(os.path.join(folder, t.name))
+    clustered(new, t).write.mode("append").option("compression", "zstd").parquet(os.path.join(folder, t.name))
     return new
 
 
+def clustered(rows: DataFrame, t: Target) -> DataFrame:
+    """Rows laid out for lookups: files hold ranges of match_id, rows sorted by the table's key.
+
+    Parquet keeps min/max per row group, so a lookup by match (or by key)
+    reads only the row groups whose range holds it; this stands in for the
+    indexes a database would keep on these columns.
+    """
+    return rows.repartitionByRange("match_id").sortWithinPartitions(*t.keys)
+
+
 def load_all(sources: dict[str, DataFrame], folder: str, year: int | None = None) -> dict[str, DataFrame]:
     """Load the three tables; returns the rows each one inserted."""
     return {t.name: insert_or_ignore(t, sources[t.source], folder, year) for t in TARGETS}
@@ -112,9 +122,9 @@ def reset_load(sources: dict[str, DataFrame], folder: str, year: int | None = No
     spark = next(iter(sources.values())).sparkSession
     fresh = new_work_dir(spark, "warehouse")
     for t in TARGETS:
-        first_rows(t, sources[t.source], year).write.mode("overwrite").option("compression", "zstd").parquet(
-            os.path.join(fresh, t.name)
-        )
+        clustered(first_rows(t, sources[t.source], year), t).write.mode("overwrite").option(
+            "compression", "zstd"
+        ).parquet(os.path.join(fresh, t.name))
     return fresh
 
 
@@ -192,3 +202,38 @@ def facts(loaded: dict[str, DataFrame], first_year: int, last_year: int) -> Data
         "match_id", "date", "year", "team1", "team2", "event", "map_order", "map_name",
         "map_score_team1", "map_score_team2", "team", "side", "player_name", "kills", "deaths", "adr", "kast", "rating",
     )
+
+
+def matches_by(
+    spark: SparkSession, folder: str, year: int | None = None, team: str | None = None,
+    date_from: str | None = None, date_to: str | None = None, match_id: int | None = None,
+) -> DataFrame:
+    """Warehouse matches filtered by year, team (either side), date range (yyyy-MM-dd, inclusive) or id.
+
+    The filters are plain column predicates, so they reach the Parquet scan
+    and skip row groups outside the asked range.
+    """
+    df = spark.read.schema(MATCHES.schema).parquet(os.path.join(folder, MATCHES.name))
+    if match_id is not None:
+        df = df.where(F.col("match_id") == match_id)
+    if year is not None:
+        df = df.where(F.col("year") == year)
+    if team is not None:
+        df = df.where((F.col("team1") == team) | (F.col("team2") == team))
+    if date_from is not None:
+        df = df.where(F.col("date") >= date_from)
+    if date_to is not None:
+        df = df.where(F.col("date") <= date_to)
+    return df
+
+
+def stats_by(
+    spark: SparkSession, folder: str, match_id: int | None = None, map_order: int | None = None,
+    player: str | None = None, side: str | None = None,
+) -> DataFrame:
+    """Warehouse player stat rows filtered by match, map section, exact player name or side."""
+    df = spark.read.schema(PLAYER_STATS.schema).parquet(os.path.join(folder, PLAYER_STATS.name))
+    for col, value in (("match_id", match_id), ("map_order", map_order), ("player_name", player), ("side", side)):
+        if value is not None:
+            df = df.where(F.col(col) == value)
+    return df
