@@ -439,3 +439,14 @@ def elo_match_history(spark: SparkSession, d: str) -> DataFrame:
 def team_form_rolling(spark: SparkSession, d: str) -> DataFrame:
     """Per team and loaded match: the series result and the mean result over the team's last ten matches."""
     return A.team_form(_loaded(spark, d)["matches"])
+
+
+def team_upset_rates(spark: SparkSession, d: str) -> DataFrame:
+    """Per team and year: matches, wins, wins as the lower-rated side and losses as the higher-rated side."""
+    return A.upset_rates(RT.elo_history(_loaded(spark, d)["matches"]))
+
+
+def map_pool_share(spark: SparkSession, d: str) -> DataFrame:
+    """Per team, year and map: maps played and their share of the team's played maps that year."""
+    loaded = _loaded(spark, d)
+    return A.map_pool_share(loaded["matches"], loaded["maps"])
