@@ -81,8 +81,13 @@ def sentinel(c, default: str) -> Column:
 
 
 def iso_utc(ts) -> Column:
-    """TIMESTAMP -> 'yyyy-MM-ddTHH:mm:ss.ffffff+00:00' (session time zone must be UTC)."""
-    return F.concat(F.date_format(col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    """TIMESTAMP -> 'yyyy-MM-ddTHH:mm:ss.ffffff+00:00', in UTC whatever the session time zone.
+
+    ``date_format`` renders in the session zone; shifting by that zone first
+    makes the rendered wall clock the UTC one.
+    """
+    utc = F.to_utc_timestamp(col(ts), F.current_timezone())
+    return F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
 
 
 def iso_instant(s) -> Column:

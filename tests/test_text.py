@@ -44,3 +44,24 @@ def test_iso_utc(spark):
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.createDataFrame([(dt.datetime(2026, 12, 7, 4, 22, 15, 0),)], "t timestamp")
     assert df.select(T.iso_utc("t")).first()[0] == "2026-12-07T04:22:15.000000+00:00"
+
+
+def test_iso_utc_ignores_the_session_zone(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from statforge.functions.text import iso_utc
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        df = spark.createDataFrame([(dt.datetime(2026, 12, 3, 4, 5, 6, 789),)], "t timestamp")
+        df = df.cache()
+        utc = df.select(iso_utc("t").alias("s")).first().s
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        other = df.select(iso_utc("t").alias("s")).first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+        df.unpersist()
+    assert utc == other == "2026-12-03T04:05:06.000789+00:00"
