@@ -13,8 +13,12 @@ from statforge.config import SITE
 
 
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file named digits + '.html': match_id from the name, html = the whole file, unchanged."""
-    files = spark.read.option("wholetext", "true").option("pathGlobFilter", "*.html").text(folder)
+    """One row per file named digits + '.html': match_id from the name, html = the whole file, unchanged.
+
+    Spark's file sources skip zero-length files, so an empty saved page gives no row.
+    """
+    # text() sets wholetext itself, so the whole-file mode is passed to it, not as an earlier option.
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.html")
     name = F.col("_metadata.file_name")
     return files.where(name.rlike(r"^[0-9]+\.html$")).select(
         F.regexp_extract(name, r"^([0-9]+)\.html$", 1).cast("bigint").alias("match_id"),
