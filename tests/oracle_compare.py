@@ -58,6 +58,23 @@ def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple("" if x is None else str(x) for x in r))
 
 
+def _coarse(r: tuple) -> tuple:
+    """Sort key with floats cut to 4 places, so rows that differ only in float rounding sort together."""
+    return tuple("" if x is None else (f"{x:.4f}" if isinstance(x, float) else str(x)) for x in r)
+
+
+def _close(r1: tuple, r2: tuple) -> bool:
+    if len(r1) != len(r2):
+        return False
+    for x, y in zip(r1, r2):
+        if isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None or not math.isclose(float(x), float(y), rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def compare(spark_df, sf_dir: str, sql: str) -> tuple[bool, str]:
     got = spark_df.toPandas()
     want = duck(sf_dir, sql)
@@ -68,6 +85,9 @@ def compare(spark_df, sf_dir: str, sql: str) -> tuple[bool, str]:
     a, b = rows(got, cols), rows(want, cols)
     if a == b:
         return True, f"{len(a)} rows equal"
+    # Floats may differ in the last bits (summation order); compare them with a tolerance.
+    if len(a) == len(b) and all(_close(x, y) for x, y in zip(sorted(a, key=_coarse), sorted(b, key=_coarse))):
+        return True, f"{len(a)} rows equal within float tolerance"
     sa, sb = set(a), set(b)
     only_a, only_b = [r for r in a if r not in sb][:3], [r for r in b if r not in sa][:3]
     return False, f"spark {len(a)} rows, sql {len(b)} rows; only spark: {only_a}; only sql: {only_b}"
