@@ -50,20 +50,25 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    root = tempfile.mkdtemp(prefix="statforge-")
-    spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="statforge-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, under the shared root."""
+    """A fresh folder for one run of a job, under the shared root.
+
+    The folder is the session's own: it is deleted when the session's JVM ends,
+    so repeated jobs don't fill the shared store.
+    """
     root = shared_root(spark)
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = "/" + root[len("file:"):].lstrip("/")
     path = os.path.join(root, "statforge", f"{name}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(target)
+    store.deleteOnExit(target)
     return path
 
 
@@ -73,8 +78,8 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would), once per context.
 
-    Executors run the page extractors, which import this package; the package
-    is zipped into the shared folder and added to the context.
+    The zip file is read by Spark's own file server on the driver, which hands
+    it to every executor; no executor reads the driver's folder.
     """
     sc = spark.sparkContext
     key = id(sc._jsc)
@@ -83,8 +88,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     pkg = os.path.dirname(os.path.abspath(__file__))
-    folder = new_work_dir(spark, "py")
-    target = os.path.join(folder, "statforge.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="statforge-py-"), "statforge.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for base, _, files in os.walk(pkg):
             for f in files:
