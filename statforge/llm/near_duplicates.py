@@ -16,17 +16,18 @@ spanning forest of their links, never all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statforge.llm.tables import map_texts
 from statforge.plans.staging import stage
-from statforge.session import ship_package
 
 SHINGLE = 3
 MAX_BITS = 3
@@ -56,16 +57,12 @@ def fingerprint(text: str | None, shingle: int = SHINGLE) -> int:
 
 def fingerprints(documents: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, text_hash, print): one row per document row; print is the fingerprint as a signed 64-bit number."""
-    ship_package(documents.sparkSession)
     source = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"), "text")
-    kind = documents.schema["doc_id"].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            prints = [fingerprint(t if isinstance(t, str) else None, shingle) for t in batch["text"]]
-            yield batch[["doc_id", "text_hash"]].assign(print=np.array(prints, np.uint64).astype(np.int64))
+    def start() -> Callable[[list[str | None]], dict[str, list]]:
+        return lambda texts: {"print": np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64)}
 
-    return source.mapInPandas(run, f"doc_id {kind}, text_hash bigint, print bigint")
+    return map_texts(source, ["doc_id", "text_hash"], {"print": ("bigint", pa.int64())}, start)
 
 
 def _groups(near: Iterator[tuple[np.ndarray, np.ndarray]], n: int) -> np.ndarray:

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from statforge.session import ship_package
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +26,30 @@ def text_key(text: Column) -> Column:
 def hex_digest(items: Column) -> Column:
     """Lowercase hex SHA-256 of an array's elements as strings, sorted and comma-joined."""
     return F.sha2(F.array_join(F.array_sort(F.transform(items, lambda x: x.cast("string"))), ","), 256)
+
+
+def map_texts(
+    documents: DataFrame,
+    keep: list[str],
+    new: dict[str, tuple[str, pa.DataType]],
+    start: Callable[[], Callable[[list[str | None]], dict[str, list]]],
+) -> DataFrame:
+    """``keep`` columns of documents as they are, with ``new`` columns computed from ``text``.
+
+    new: by column, its type for Spark and for Arrow. start() runs once in each
+    task and returns the function that turns a batch of texts into the columns.
+    """
+    ship_package(documents.sparkSession)
+    own = documents.select(*keep, documents["text"].alias("_text"))
+    schema = StructType([documents.schema[c] for c in keep])
+    for name, (kind, _) in new.items():
+        schema = schema.add(StructType.fromDDL(f"{name} {kind}")[0])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            made = work(batch.column("_text").to_pylist())
+            columns = [batch.column(c) for c in keep] + [pa.array(made[c], kind) for c, (_, kind) in new.items()]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, *new])
+
+    return own.mapInArrow(run, schema)

@@ -16,15 +16,15 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statforge.session import ship_package
+from statforge.llm.tables import map_texts
 
 SAMPLE = 5_000
 TOXIC_FROM = 0.3
@@ -236,29 +236,54 @@ def fit_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     return train(rows["text"].tolist(), rows["toxic"].tolist())
 
 
-def score_documents(documents: DataFrame, field: Field, span_from: float = 0.5) -> DataFrame:
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+
+
+def score_documents(documents: DataFrame, field: Field, keep: list[str] | None = None, span_from: float = 0.5) -> DataFrame:
     """Add ``score`` (0 to 1) and ``toxic_spans`` ([start, end) of each toxic word, in code points) to documents.
 
-    A null text scores as an empty one. Columns of those names are replaced; others stay.
+    keep: the columns to return beside them (all, if not given). A null text
+    scores as an empty one. Columns of the new names are replaced.
     """
-    ship_package(documents.sparkSession)
-    own = documents.drop("score", "toxic_spans")
-    schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in own.schema)}, score double, toxic_spans array<struct<start:int,end:int>>"
     shared = documents.sparkSession.sparkContext.broadcast(field)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start() -> Callable[[list[str | None]], dict[str, list]]:
         field, seen = shared.value, {}
-        for batch in batches:
-            texts = [t if isinstance(t, str) else "" for t in batch["text"]]
-            docs = [WORD.findall(t.lower()) for t in texts]
+
+        def score(texts: list[str | None]) -> dict[str, list]:
+            docs = [WORD.findall((t or "").lower()) for t in texts]
             p, lengths = _score_words(docs, field, seen)
-            batch["score"] = 1 / (1 + np.exp(-np.clip(_evidence(p, lengths) @ field.fit, -30, 30)))
+            scores = 1 / (1 + np.exp(-np.clip(_evidence(p, lengths) @ field.fit, -30, 30)))
             at, spans = 0, []
             for text, n in zip(texts, lengths, strict=True):
                 hits = set(np.flatnonzero(p[at : at + n] > span_from).tolist())
-                spans.append([{"start": m.start(), "end": m.end()} for k, m in enumerate(WORD.finditer(text)) if k in hits] if hits else [])
+                found = enumerate(WORD.finditer(text.lower())) if hits else ()
+                spans.append([{"start": m.start(), "end": m.end()} for k, m in found if k in hits])
                 at += n
-            batch["toxic_spans"] = spans
-            yield batch
+            return {"score": scores, "toxic_spans": spans}
+
+        return score
+
+    new = {"score": ("double", pa.float64()), "toxic_spans": ("array<struct<start:int,end:int>>", SPANS)}
+    return map_texts(documents, [c for c in keep or documents.columns if c not in new], new, start)
+
+
+def trainable(labels: DataFrame) -> DataFrame:
+    """The labels to learn from: all but the quarter of ids that is held out for measuring."""
+    return labels.where(~held_out())
+
+
+def held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per document row: doc_id, held_out, score, predicted (1 from a score of 0.3 on) and toxic_spans."""
+    scored = score_documents(documents, fit_labels(documents, trainable(labels)), ["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic_spans")
+
 
-    return own.mapInPandas(score, schema)
+def accepted(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score below ``TOXIC_FROM``, with their columns as they are."""
+    scored = score_documents(documents, fit_labels(documents, trainable(labels)))
+    return scored.where(F.col("score") < TOXIC_FROM).select(*documents.columns)
