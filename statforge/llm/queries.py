@@ -6,9 +6,20 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statforge.llm import byte_pairs, decontamination, near_duplicates, personal_data, toxicity
+from statforge.llm import (
+    byte_pairs,
+    decontamination,
+    main_text,
+    near_duplicates,
+    nearest_vectors,
+    personal_data,
+    pseudo_likelihood,
+    repeated_passages,
+    token_files,
+    toxicity,
+)
 from statforge.llm.tables import read
-from statforge.session import configure
+from statforge.session import configure, new_work_dir
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -46,3 +57,36 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its number of tokens and digests of its token ids and of what they decode to."""
     configure(spark)
     return byte_pairs.byte_pair_report(read(spark, folder, "documents"), tokenizer_file())
+
+
+def pseudo_likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how likely its words are to a model trained on all documents."""
+    configure(spark)
+    documents = read(spark, folder, "documents")
+    return pseudo_likelihood.score(documents, pseudo_likelihood.train(documents))
+
+
+def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Token-id files of all documents, read back: where each document's ids start, how many there are, and their checksum."""
+    configure(spark)
+    path = new_work_dir(spark, "token-files") + "/ids"
+    token_files.write_token_files(read(spark, folder, "documents"), tokenizer_file(), path)
+    return token_files.read_token_files(spark, path)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per web page, the text of its article."""
+    configure(spark)
+    return main_text.page_texts(read(spark, folder, "pages"))
+
+
+def repeated_passages_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share a passage of fifty words or more with another one, and where."""
+    configure(spark)
+    return repeated_passages.repeated_passages(read(spark, folder, "documents"))
+
+
+def nearest_vectors_of_sampled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every row whose id is divisible by 100, among all rows."""
+    configure(spark)
+    return nearest_vectors.nearest_rows(read(spark, folder, "embeddings"))
