@@ -18,6 +18,7 @@ import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -122,29 +123,21 @@ def _telling(docs: list[list[str]], toxic: np.ndarray) -> set[str]:
     Documents that share their smallest long-word hash count once, so that
     copies of one toxic document don't make its ordinary words suspicious.
     """
-    toxic_in: dict[str, set[int]] = defaultdict(set)
-    plain_in: dict[str, set[int]] = {}
-    sizes: dict[bool, set[int]] = {True: set(), False: set()}
-    for y in (True, False):  # toxic documents first: only what they repeat is looked up in the others
-        if not y:
-            toxic_in = {f: where for f, where in toxic_in.items() if len(where) >= 3}
-            plain_in = {f: set() for f in toxic_in}
-        for words, mark in zip(docs, toxic, strict=True):
-            if bool(mark) != y:
-                continue
-            own = set(words)
-            group = min((zlib.crc32(w.encode()) for w in own if len(w) > 8), default=zlib.crc32(" ".join(words).encode()))
-            sizes[y].add(group)
-            for w in own:
-                for f in features(w):
-                    if y:
-                        toxic_in[f].add(group)
-                    elif f in plain_in:
-                        plain_in[f].add(group)
-    base = len(sizes[True]) / max(1, len(sizes[True]) + len(sizes[False]))
+    alike: dict[bool, dict[int, set[str]]] = {True: defaultdict(set), False: defaultdict(set)}
+    for words, y in zip(docs, toxic, strict=True):
+        group = min((zlib.crc32(w.encode()) for w in set(words) if len(w) > 8), default=zlib.crc32(" ".join(words).encode()))
+        alike[bool(y)][group].update(words)
+    toxic_in = Counter(f for own in alike[True].values() for f in {f for w in own for f in features(w)})
+    toxic_in = {f: n for f, n in toxic_in.items() if n >= 3}
+    plain_in = dict.fromkeys(toxic_in, 0)
+    for own in alike[False].values():
+        for f in {f for w in own for f in features(w) if f in plain_in}:
+            plain_in[f] += 1
+    sizes = {y: len(groups) for y, groups in alike.items()}
+    base = sizes[True] / max(1, sizes[True] + sizes[False])
     found = set()
-    for f, where in toxic_in.items():
-        k, n = len(where), len(where) + len(plain_in[f])
+    for f, k in toxic_in.items():
+        n = k + plain_in[f]
         # Chernoff bound on k or more of n at the base rate, over some 10^5 to 10^6 features.
         if k > n * max(base, 0.5):
             p = k / n
@@ -157,7 +150,7 @@ def _telling(docs: list[list[str]], toxic: np.ndarray) -> set[str]:
 def train(texts: list[str | None], labels: list[int], rounds: int = 80) -> Field:
     """Fit the field on labelled documents; with one class only, every score is that class's rate."""
     toxic = np.array(labels, bool)
-    docs = [WORD.findall((t or "").lower()) for t in texts]
+    docs = [[*map(intern, WORD.findall((t or "").lower()))] for t in texts]  # repeated words are kept once
     blank = Field({}, -8.0, np.zeros((2, 2)), np.array([-4.0 if not toxic.any() else 4.0, 0, 0]))
     if toxic.all() or not toxic.any():
         return blank
@@ -201,7 +194,8 @@ def train(texts: list[str | None], labels: list[int], rounds: int = 80) -> Field
     weights, bias, move = at[:n], at[n], at[n + 1 :].reshape(2, 2)
     names = list(index)
     field = Field({f: float(w) for f, w in zip(names, weights, strict=True) if abs(w) > 0.01}, float(bias), move, np.zeros(3))
-    x = _evidence(*_score_words(docs, field, {}))
+    seen: dict[str, float] = {}
+    x = np.concatenate([_evidence(*_score_words(docs[k : k + 200], field, seen)) for k in range(0, len(docs), 200)])
     fit = np.array([-3.0, 1.0, 1.0])
     for _ in range(50):  # Newton steps on the penalised log-likelihood
         p = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
