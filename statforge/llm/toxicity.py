@@ -135,16 +135,18 @@ def _telling(docs: list[list[str]], toxic: np.ndarray) -> set[str]:
             plain_in[f] += 1
     sizes = {y: len(groups) for y, groups in alike.items()}
     base = sizes[True] / max(1, sizes[True] + sizes[False])
-    found = set()
+    found: dict[str, float] = {}
+    least = 3 + np.log(len(toxic_in) + 1)  # so that less than one of all the features passes by chance
     for f, k in toxic_in.items():
         n = k + plain_in[f]
-        # Chernoff bound on k or more of n at the base rate, over some 10^5 to 10^6 features.
+        # Chernoff bound on k or more of n at the base rate.
         if k > n * max(base, 0.5):
             p = k / n
             gain = k * np.log(p / base) + (n - k) * np.log((1 - p) / (1 - base) if p < 1 else 1)
-            if gain > 9:
-                found.add(f)
-    return found
+            if gain > least:
+                found[f] = p
+    # A longer feature only counts if it tells more than the beginnings it has.
+    return {f for f, p in found.items() if all(found.get(g, 0) < p for g in features(f.removeprefix("="))[1:] if g != f)}
 
 
 def train(texts: list[str | None], labels: list[int], rounds: int = 80) -> Field:
