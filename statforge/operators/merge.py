@@ -27,6 +27,7 @@ from pyspark.sql.types import (
 )
 
 from statforge.session import new_work_dir
+from statforge.sources.stored import exists
 
 SEQ = "_seq"
 
@@ -89,11 +90,13 @@ def upsert(new_rows: DataFrame, path: str, schema: StructType, keys: list[str])
     Only the year partitions that ``new_rows`` touches are read, merged, staged
     and replaced; other years are not rewritten. Columns are the union of the
     table's and the batch's; a column missing on one side is null there.
-    Returns the table after the merge.
+    Returns the table after the merge. A table that isn't there yet is made first.
     """
     if SEQ not in new_rows.columns:
         raise ValueError(f"new rows need the order column {SEQ} to merge by")
     spark = new_rows.sparkSession
+    if not exists(spark, path):
+        write_partitioned(spark.createDataFrame([], schema), path)
     years = touched_years(new_rows)
     if not years:
         return read_partitioned(spark, path, schema)

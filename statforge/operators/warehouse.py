@@ -188,9 +188,14 @@ def orphans(loaded: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def facts(loaded: dict[str, DataFrame], first_year: int, last_year: int) -> DataFrame:
-    """Each loaded player line with its loaded map row and match header, for matches in a year range."""
-    m = loaded["matches"].where(F.col("year").between(first_year, last_year)).select(
+def facts(loaded: dict[str, DataFrame], first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Each loaded player line with its loaded map row and match header; a year bounds the matches if given."""
+    m = loaded["matches"]
+    if first_year is not None:
+        m = m.where(F.col("year") >= first_year)
+    if last_year is not None:
+        m = m.where(F.col("year") <= last_year)
+    m = m.select(
         "match_id", "date", "year", "team1", "team2", "event"
     )
     mp = loaded["maps"].select(

@@ -33,7 +33,6 @@ from statforge.session import new_work_dir
 from statforge.sources.pages import landed_pages, page_read, read_raw_pages
 from statforge.sources.stored import read_stored, table_path
 
-ALL_YEARS = (2012, 2026)
 
 
 def _raw(spark: SparkSession, d: str) -> DataFrame:
@@ -363,9 +362,9 @@ def constraint_rejects(spark: SparkSession, d: str) -> DataFrame:
     return out
 
 
-def match_facts(spark: SparkSession, d: str, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
-    """Each loaded player line with its map and match header, for a year range."""
-    return W.facts(_loaded(spark, d), *years)
+def match_facts(spark: SparkSession, d: str, years: tuple[int, int] | None = None) -> DataFrame:
+    """Each loaded player line with its map and match header, of all years or of a range (both ends included)."""
+    return W.facts(_loaded(spark, d), *(years or ()))
 
 
 # ---- analyses -----------------------------------------------------------------------------------
@@ -393,7 +392,7 @@ def player_form_rolling(spark: SparkSession, d: str) -> DataFrame:
     return A.rolling_form(match_facts(spark, d))
 
 
-def player_year_totals(spark: SparkSession, d: str, years: tuple[int, int] = ALL_YEARS) -> DataFrame:
+def player_year_totals(spark: SparkSession, d: str, years: tuple[int, int] | None = None) -> DataFrame:
     """Per player and year, series-level totals from the all-maps both-sides rows."""
     return A.player_year_totals(match_facts(spark, d, years))
 

@@ -15,8 +15,7 @@ facts AS (
   SELECT m.match_id, m.date, m.year, m.team1, m.team2, m.event, p.map_order, p.map_name,
          p.score_team1 AS map_score_team1, p.score_team2 AS map_score_team2, s.team, s.side, s.player_name,
          s.kills, s.deaths, s.adr, s.kast, s.rating
-  FROM ls s JOIN lm m ON s.match_id = m.match_id JOIN lp p ON s.match_id = p.match_id AND s.map_order = p.map_order
-  WHERE m.year BETWEEN 2012 AND 2026)
+  FROM ls s JOIN lm m ON s.match_id = m.match_id JOIN lp p ON s.match_id = p.match_id AND s.map_order = p.map_order)
 , t AS (SELECT year, event, team1 AS t FROM lm UNION ALL SELECT year, event, team2 FROM lm)
 SELECT g.year, g.event, g.matches, coalesce(d.teams, 0) AS teams, g.first_date, g.last_date
 FROM (SELECT year, event, count(*) AS matches, min(date) AS first_date, max(date) AS last_date FROM lm GROUP BY year, event) g

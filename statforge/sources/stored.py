@@ -23,8 +23,21 @@ def table_path(folder: str, name: str) -> str:
     return flat if os.path.exists(flat) or "://" in folder else os.path.join(folder, name)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path is there, in whatever store it names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def read_table(spark: SparkSession, path: str, name: str, ordered: bool = False) -> DataFrame:
-    """Read a stored table with its fixed schema; ``ordered`` adds the row-order struct ``_order``."""
+    """Read a stored table with its fixed schema; ``ordered`` adds the row-order struct ``_order``.
+
+    A table that no run has written yet reads as an empty one.
+    """
+    if not exists(spark, path):
+        df = spark.createDataFrame([], STORED[name])
+        none = F.struct(F.lit(None).cast("string").alias("file"), F.lit(None).cast("long").alias("row"))
+        return df.withColumn(ORDER, none) if ordered else df
     df = spark.read.schema(STORED[name]).parquet(path)
     if ordered:
         df = df.withColumn(

@@ -48,3 +48,9 @@ def test_union_relaxed_widens(spark):
     assert [f.name for f in out.schema] == ["a", "b", "c", "d"]
     assert [f.dataType.simpleString() for f in out.schema] == ["bigint", "string", "string", "int"]
     assert sorted(tuple(r) for r in out.collect()) == [(1, "1.5", "x", None), (2, "2.25", None, 7)]
+
+
+def test_upsert_makes_an_absent_table(spark):
+    path = os.path.join(new_work_dir(spark, "t-first"), "map_results")
+    new = _new(spark, [(1, 1, "Nuke", 16, 9, 2027, T, 5)])
+    assert [tuple(r) for r in merge.upsert(new, path, schemas.MAP_RESULTS, schemas.MAP_KEY).collect()] == [(1, 1, "Nuke", 16, 9, 2027)]

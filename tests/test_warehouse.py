@@ -53,3 +53,11 @@ def test_lookups_reach_the_scan(spark, capsys):
     plan = capsys.readouterr().out
     pushed = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert pushed and "EqualTo(player_name,a)" in pushed[0] and "EqualTo(match_id,1)" in pushed[0]
+
+
+def test_facts_hold_every_year_unless_bounded(spark):
+    matches = spark.createDataFrame([(1, "2027-02-01", 2027, "A", "B", "E")], "match_id long, date string, year int, team1 string, team2 string, event string")
+    src = _sources(spark, [(1, "2027-02-01", 2027, 2, None, "A", "B", 16, 3, "E", None, "bo1", None)])
+    loaded = {"matches": matches, "maps": src["map_results"], "player_stats": src["player_lines"].drop("year", "_order")}
+    assert W.facts(loaded).count() == 2
+    assert W.facts(loaded, 2012, 2026).count() == 0
