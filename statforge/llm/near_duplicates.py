@@ -112,7 +112,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     choices = list(combinations(range(BYTES), BYTES - max_bits))
     masks = [sum(255 << (8 * p) for p in c) for c in choices]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    posted = prints.select("print").distinct().select(
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes become many rows: keep all tasks
+    posted = prints.select("print").repartition(parts, "print").distinct().select(
         "print",
         F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m).cast("long")) for m in signed])).alias("choice", "bytes"),
     )
