@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,9 +67,20 @@ class Encoder:
         self.tokenizer.no_padding()
         self.seen: dict[str, bytes] = {}
 
+    @staticmethod
+    def split(own: list[str]) -> list[str]:
+        """The same pieces with a full stop or comma after a plain word apart, as the vocabulary's rules cut it anyway."""
+        out = []
+        for p in own:
+            if p[-1] in ".," and p[:-1].isalpha() and p.isascii():
+                out += (p[:-1], p[-1])
+            else:
+                out.append(p)
+        return out
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [pieces(t or "") for t in texts]
-        if len(self.seen) > REMEMBER:
+        parts = [self.split(pieces(t or "")) for t in texts]
+        if len(self.seen) > 2 * REMEMBER:
             self.seen = {}
         seen = self.seen
         new = list({p for own in parts for p in own if p not in seen})
@@ -77,6 +89,12 @@ class Encoder:
         return [b"".join([seen[p] for p in own]) for own in parts]
 
 
+@lru_cache(1)
+def encoder_of(path: str) -> Encoder:
+    """The encoder of a Python worker, which keeps what it has seen from task to task."""
+    return Encoder(path)
+
+
 FILE_SCHEMA = "shard int, start bigint, n_ids bigint, doc_ids array<{0}>, lengths array<bigint>, block_starts array<bigint>, payload binary"
 
 
@@ -89,7 +107,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> N
     placed = documents.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = Encoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
+        encoder, shard, start = encoder_of(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         docs, ids, held, types = [], [], 0, None
         end = np.array([END], "<u4").tobytes()
 
