@@ -21,14 +21,14 @@ from statforge.functions.text import (
     to_long,
 )
 from statforge.operators.extract import extract_results
-from statforge.sources.pages import latest_fetch, usable
+from statforge.sources.pages import fetches, latest_fetch, usable
 
 META = ["crawl_run", "year", "page_offset"]
 
 
 def extract_listing(landed: DataFrame) -> DataFrame:
     """Usable results pages, parsed once: (page_id, crawl_run, year, page_offset, pagination, blocks, rows)."""
-    return extract_results(usable(landed, "results"), keep=META)
+    return extract_results(usable(landed, "results"), keep=META).dropDuplicates(["page_id"])
 
 
 def listing_rows(extracted: DataFrame, with_event_text: bool = False) -> DataFrame:
@@ -86,7 +86,7 @@ def listing_prefix(landed: DataFrame, rows: DataFrame) -> DataFrame:
     html), so the ordering window is small; the prefix is where offset equals
     100 times its rank.
     """
-    results = landed.where(F.col("kind") == "results")
+    results = fetches(landed.where(F.col("kind") == "results"))
     latest = latest_fetch(results, ["crawl_run", "year", "page_offset"])
     listed = rows.groupBy("page_id").agg(F.count(F.lit(1)).alias("_n"))
     status = results.select("page_id", "status")

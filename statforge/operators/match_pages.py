@@ -13,19 +13,33 @@ from statforge.config import FORMAT_PATTERN, STAGE_PATTERN
 from statforge.functions.text import empty_to_null, kd_pair, to_double, to_int
 from statforge.operators.extract import extract_match
 from statforge.operators.merge import SEQ, seq_new
-from statforge.sources.pages import latest_fetch, usable
+from statforge.plans.staging import stage
+from statforge.sources.pages import usable
 
+#: Match ids sent to every reader take 8 bytes each; above this number they aren't sent.
+BROADCAST_MATCHES = 1_000_000
 
-def latest_match_pages(landed: DataFrame) -> DataFrame:
-    """Per match_id, its latest usable match page (max fetched_at, then page_id)."""
-    pages = usable(landed, "match").where(F.col("match_id").isNotNull())
-    chosen = latest_fetch(pages, ["match_id"]).select("page_id")
-    return pages.join(chosen, "page_id", "left_semi")
 
+def extract_match_pages(landed: DataFrame, matches: DataFrame | None = None) -> DataFrame:
+    """Latest usable page of every match, parsed: match_id, page year, fetched_at and the extracted fields.
 
-def extract_match_pages(landed: DataFrame) -> DataFrame:
-    """Latest usable page of every match, parsed: match_id, page year, fetched_at and the extracted fields."""
-    return extract_match(latest_match_pages(landed), keep=["match_id", "year", "fetched_at"])
+    Every fetch is parsed where it is read and the latest one (max fetched_at,
+    then page_id) is chosen among the parsed rows, so no html is moved.
+    ``matches`` (match_id) limits the job to some matches. Up to
+    ``BROADCAST_MATCHES`` of them are sent to the readers, so other pages
+    aren't parsed; more are matched with the parsed rows instead.
+    """
+    pages = usable(landed, "match").where(F.col("match_id").isNotNull())
+    if matches is not None:
+        matches = stage(matches.select("match_id").distinct(), "wanted-matches")
+        if matches.count() <= BROADCAST_MATCHES:
+            pages = pages.join(F.broadcast(matches), "match_id", "left_semi")
+    parsed = extract_match(pages, keep=["match_id", "year", "fetched_at"])
+    parsed = stage(parsed.withColumn("_row", F.monotonically_increasing_id()), "match-pages")
+    latest = parsed.groupBy("match_id").agg(F.max(F.struct("fetched_at", "page_id", "_row"))["_row"].alias("_row"))
+    if matches is not None:
+        latest = latest.join(matches, "match_id", "left_semi")
+    return parsed.join(stage(latest.select("_row"), "latest-match-pages"), "_row", "left_semi").drop("_row")
 
 
 def _lineup(i: int):
@@ -97,7 +111,7 @@ def map_rows(extracted: DataFrame, series: DataFrame) -> DataFrame:
 
 def player_rows(extracted: DataFrame, year_col: str = "year") -> DataFrame:
     """Per-player stat rows by section (map_order), team and side."""
-    s = extracted.select("match_id", F.col(year_col).cast("int").alias("year"), seq_new().alias(SEQ), F.inline("stats"))
+    s = extracted.select("match_id", F.col(year_col).try_cast("int").alias("year"), seq_new().alias(SEQ), F.inline("stats"))
     kills, deaths = kd_pair("kd")
     return s.select(
         "match_id", "map_order", "team", "side", F.col("name").alias("player_name"),

@@ -69,7 +69,7 @@ def _landed_from(raw: DataFrame, match_pages: bool = True) -> Landed:
     rows = L.listing_rows(listing)
     prefix = L.listing_prefix(pages, rows)
     counted = L.counted_rows(rows, prefix)
-    mp = stage(M.extract_match_pages(pages), "match-pages") if match_pages else None
+    mp = M.extract_match_pages(pages) if match_pages else None
     return Landed(pages, listing, rows, prefix, counted, mp)
 
 
@@ -99,10 +99,14 @@ def import_stored(spark: SparkSession, data_dir: str, work: str, parts=PARTS) ->
 def upsert_part(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     """Merge freshly parsed rows of one part into its stored table (keep-last per key); returns the table."""
     work = new_work_dir(spark, "upsert-" + part)
-    src = landed(spark, data_dir)
     paths = import_stored(spark, data_dir, work, [part])
     name, schema, keys = TABLES[part]
-    return upsert(new_tables(src)[part], paths[part], schema, keys)
+    if part == "stats":  # player rows need no listing
+        pages = landed_pages(read_raw_pages(spark, table_path(data_dir, "raw_pages")))
+        rows = M.player_rows(M.extract_match_pages(pages))
+    else:
+        rows = new_tables(landed(spark, data_dir))[part]
+    return upsert(rows, paths[part], schema, keys)
 
 
 def todo(match_results: DataFrame, other: DataFrame) -> DataFrame:
@@ -127,8 +131,7 @@ def part_run(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     other = read_stored(spark, data_dir, name)
     need = todo(mr, other)
     src_pages = landed_pages(read_raw_pages(spark, table_path(data_dir, "raw_pages")))
-    pages = M.latest_match_pages(src_pages).join(need.select("match_id").distinct(), "match_id", "left_semi")
-    extracted = stage(M.extract_match(pages, keep=["match_id", "year", "fetched_at"]), "part-" + part)
+    extracted = M.extract_match_pages(src_pages, need)
     if part == "maps":
         series_rows = mr.join(need, ["year", "match_id", "match_url"], "left_semi")
         series = series_rows.groupBy("year", "match_id").agg(

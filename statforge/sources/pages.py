@@ -40,22 +40,24 @@ def page_status(html: Column | str = "html", kind: Column | str = "kind") -> Col
 
 
 def landed_pages(raw: DataFrame) -> DataFrame:
-    """One row per page fetch, with its status.
-
-    Repeated landings of a page_id are identical copies, so any one of them is
-    the fetch. The pages are hash-partitioned by page_id into the session's
-    shuffle partition count and deduplicated within that partitioning (one
-    shuffle). The count is explicit so that adaptive execution does not merge
-    the partitions by bytes: pages are few but costly to parse, and the
-    parsers downstream run one task per partition. Grouping by kind as well
-    changes nothing (copies are equal) but lets a later filter on kind reach
-    the scan, so a job over one kind never shuffles the other kinds' pages.
-    The status is computed before the shuffle (it depends on the row alone),
-    so a step that needs only ids and status, such as choosing the latest
-    fetch, shuffles small columns and not the html.
+    """Landed pages with their status; a fetch that landed twice is still there twice.
+
+    Html isn't moved to drop such repeats: pages are parsed where they are read,
+    and repeats are dropped from the parsed rows, or from the small columns (see
+    ``fetches``). Only a table that reads as fewer splits than the session has
+    cores is spread over them, as parsing so few pages takes far longer than
+    moving them.
     """
-    n = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return raw.withColumn("status", page_status()).repartition(n, "page_id").dropDuplicates(["page_id", "kind"])
+    spark = raw.sparkSession
+    pages = raw.withColumn("status", page_status())
+    if raw.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return pages
+    return pages.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "page_id")
+
+
+def fetches(landed: DataFrame) -> DataFrame:
+    """One row per page fetch, without the html."""
+    return landed.drop("html").dropDuplicates(["page_id"])
 
 
 def usable(pages: DataFrame, kind: str | None = None) -> DataFrame:
@@ -78,4 +80,4 @@ def latest_fetch(pages: DataFrame, by: list[str]) -> DataFrame:
 
 def page_read(raw: DataFrame) -> DataFrame:
     """landed_page_read: page fetch rows with status, html and raw filters left out."""
-    return landed_pages(raw).select(*PAGE_COLUMNS, "status")
+    return fetches(raw.withColumn("status", page_status())).select(*PAGE_COLUMNS, "status")
