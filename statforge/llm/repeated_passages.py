@@ -128,22 +128,39 @@ def _matches(distinct: DataFrame) -> DataFrame:
         first = last = None
         for batch in batches:
             for row in zip(batch["around"], batch["after"], batch["before"], strict=True):
-                first, last = first or row, row
+                first, last = first or row[1], row[1]
                 found += near.add(*row)
-            yield pd.DataFrame(found, columns=["around", "back", "ahead"]).assign(after=None, before=None)
+            yield pd.DataFrame(found, columns=["around", "back", "ahead"]).assign(edge=None)
             found = []
-        # The ends of each sorted part are compared with those of the next one afterwards.
-        yield pd.DataFrame([*near.close()], columns=["around", "back", "ahead"]).assign(after=None, before=None)
+        yield pd.DataFrame([*near.close()], columns=["around", "back", "ahead"]).assign(edge=None)
         if first:
-            ends = [(r[0], -1, -1, r[1], r[2]) for r in dict.fromkeys([first, last])]
-            yield pd.DataFrame(ends, columns=["around", "back", "ahead", "after", "before"])
-
-    found = stage(placed.select("around", "after", "before").mapInPandas(run, "around bigint, back int, ahead int, after string, before string"), "matches")
-    ends = found.where("after is not null").select("around", "after", "before").collect()  # two rows for each part
-    near = Neighbours()
-    more = [m for r in sorted(ends, key=lambda r: (r["after"].encode(), r["before"].encode())) for m in near.add(*r)] + [*near.close()]
-    own = found.where("after is null").select("around", "back", "ahead")
-    return own.unionByName(distinct.sparkSession.createDataFrame(more, "around bigint, back int, ahead int")) if more else own
+            edges = [" ".join(own.split(" ")[:GRAM]) for own in (first, last)]
+            yield pd.DataFrame({"around": None, "back": None, "ahead": None, "edge": list(dict.fromkeys(edges))})
+
+    found = stage(placed.select("around", "after", "before").mapInPandas(run, "around bigint, back int, ahead int, edge string"), "matches")
+    edges = found.where("edge is not null").groupBy("edge").count().where("count > 1").select("edge")
+    own = found.where("edge is null").select("around", "back", "ahead")
+    return own.unionByName(_matches_across(distinct, stage(edges, "edges")))
+
+
+def _matches_across(distinct: DataFrame, edges: DataFrame) -> DataFrame:
+    """The matches of suffixes whose first sixteen words stand at the ends of several sorted parts.
+
+    Such suffixes may have their partners in another part. They are few, two
+    groups for each part at most, and are compared by the hash of each
+    fifty-word window around the suffix instead of by sorted order.
+    """
+    near = distinct.withColumn("edge", F.substring_index("after", " ", GRAM)).join(F.broadcast(edges), "edge", "left_semi")
+    near = near.select("around", F.split("after", " ").alias("a"), F.when(F.col("before") == "", F.array().cast("array<string>")).otherwise(F.split("before", " ")).alias("b"))
+    windows = near.select("around", "a", "b", F.explode(F.sequence(F.lit(0), F.least(F.size("b"), F.lit(RUNS - 1)))).alias("k"))
+    windows = windows.where(F.size("a") >= PASSAGE - F.col("k")).select(
+        "around", "k", F.xxhash64("k", F.slice("a", F.lit(1), PASSAGE - F.col("k")), F.slice("b", F.lit(1), F.col("k"))).alias("window")
+    )
+    windows = stage(windows, "edge-windows")
+    shared = windows.groupBy("window").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low != high")
+    return windows.join(shared, "window", "left_semi").groupBy("around").agg(
+        F.max("k").alias("back"), (F.lit(PASSAGE) - F.min("k")).alias("ahead")
+    )
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:

@@ -194,6 +194,29 @@ def test_repeated_passages(spark, documents, rows):
     assert repeated_passages.repeated_passages(documents.limit(0)).count() == 0
 
 
+def test_passages_with_partners_in_other_sorted_parts(spark):
+    """Hundreds of different texts share their middle; most partners of a passage aren't next to it in sorted order."""
+    pick = random.Random(5)
+    middle, sides = text(1, 20).split(), [text(n, 30).split() for n in range(2, 12)]
+    rows, cut = [], []
+    for doc_id in range(300):
+        left, right = pick.choice(sides), pick.choice(sides)
+        own = [f"l{doc_id}", *left[pick.randrange(20):], *middle, *right[:pick.randrange(10, 30)], f"r{doc_id}"]
+        rows.append((doc_id, " ".join(own)))
+        cut.append([w.lower() for w in own])
+    where = {}
+    for doc_id, own in enumerate(cut):
+        for at in range(len(own) - 49):
+            where.setdefault(tuple(own[at : at + 50]), set()).add(doc_id)
+    expected = []
+    for doc_id, own in enumerate(cut):
+        hit = {k for at in range(len(own) - 49) if len(where[tuple(own[at : at + 50])]) > 1 for k in range(at, at + 50)}
+        if hit:
+            expected.append((doc_id, len(own), len(hit)))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert len(expected) > 50 and same(found.select("doc_id", "n_words", "n_repeated").collect(), expected)
+
+
 def test_marginals_equal_enumeration():
     r = np.random.default_rng(6)
     lengths, move = r.integers(0, 6, 9), r.normal(size=(2, 2))
