@@ -9,7 +9,7 @@ beyond the grid size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statforge.operators.grid import YEARS, grid
@@ -124,56 +124,41 @@ def report_docs(spark: SparkSession, progress: DataFrame, boards: dict[str, Data
     return tot.join(per_board, "board").select("board", doc.alias("doc"))
 
 
-def _fmt_int(c):
-    return F.format_number(F.col(c) if isinstance(c, str) else c, 0)
+def _number(column: str) -> Column:
+    return F.format_number(column, 0)
 
 
 def report_lines(spark: SparkSession, progress: DataFrame, boards: dict[str, DataFrame], k: int = 10) -> DataFrame:
-    """Padded text report lines per board: header, one line per year with flags, first k missing cells per year."""
+    """The completeness of each board as text lines: a summary, then every year, each followed by its next cells to crawl.
+
+    A year's line tells whether it is done or open, cells crawled and to go, and
+    stored rows. Under an open year stand its first ``k`` missing cells.
+    """
     years = by_year(spark, progress, boards)
-    tot = totals(spark, progress, boards, years)
-    rule = "=" * 65
-    status = F.when(F.col("complete"), F.lit("COMPLETE")).otherwise(
-        F.concat(F.lit("INCOMPLETE - "), F.col("missing").cast("string"), F.lit(" combos missing"))
+    summary = totals(spark, progress, boards, years).select(
+        "board", F.lit(None).cast("string").alias("year"),
+        F.array(F.concat(
+            F.initcap("board"), F.lit(" leaderboard: "), _number("done"), F.lit(" of "), _number("expected"),
+            F.lit(" cells crawled, "), _number("rows"), F.lit(" rows stored"),
+        )).alias("lines"),
     )
-    head = tot.select("board", F.array(
-        F.lit(rule),
-        F.concat(F.lit("Dataset : "), F.col("board")),
-        F.concat(F.lit("Status  : "), status),
-        F.concat(F.lit("Combos  : "), F.col("done").cast("string"), F.lit("/"), F.col("expected").cast("string")),
-        F.concat(F.lit("Rows    : "), _fmt_int("rows")),
-        F.lit(rule),
-        F.lit(f"{'Year':8s}  {'Done/Expected':>16s}  {'Rows':>9s}"),
-        F.lit(f"{'-' * 8}  {'-' * 16}  {'-' * 9}"),
-    ).alias("lines")).select("board", F.posexplode("lines").alias("n", "line")).withColumn("section", F.lit(0))
-    flag = F.when(F.col("complete"), F.lit("OK")).otherwise(F.concat(F.lit("!! "), F.col("missing").cast("string"), F.lit(" missing")))
-    year_lines = years.select(
-        "board", year_order().alias("_yo"),
-        F.concat(
-            F.rpad("year", 8, " "), F.lit("  "),
-            F.lpad(F.concat(F.col("done").cast("string"), F.lit("/"), F.col("expected").cast("string")), 11, " "),
-            F.lit("  "), F.lpad(flag, 10, " "), F.lit("  "), F.lpad(_fmt_int("rows"), 9, " "),
-        ).alias("line"),
-    ).withColumn("n", F.dense_rank().over(Window.partitionBy("board").orderBy("_yo"))).withColumn("section", F.lit(1))
-    top = missing_top(spark, progress, list(boards), k).join(years.select("board", "year", "missing"), ["board", "year"])
-    grp = top.select("board", year_order().alias("_yo"), "year", "n", "combo_key", "more", "missing")
-    title = grp.where(F.col("n") == 1).select(
-        "board", "_yo", F.lit(0).alias("n"),
-        F.concat(F.lit("  ["), F.col("year"), F.lit("] "), F.col("missing").cast("string"), F.lit(" missing:")).alias("line"),
+    missing = missing_top(spark, progress, list(boards), k).groupBy("board", "year").agg(
+        F.array_sort(F.collect_list(F.struct("n", "combo_key"))).alias("cells"), F.max("more").alias("more")
     )
-    cells = grp.select("board", "_yo", "n", F.concat(F.lit("    "), F.col("combo_key")).alias("line"))
-    more = grp.where((F.col("n") == 1) & (F.col("more") > 0)).select(
-        "board", "_yo", F.lit(k + 1).alias("n"),
-        F.concat(F.lit("    ... and "), F.col("more").cast("string"), F.lit(" more")).alias("line"),
+    year_line = F.concat(
+        F.when(F.col("complete"), "[done] ").otherwise("[open] "), F.rpad("year", 4, " "),
+        F.lpad(_number("done"), 8, " "), F.lit(" crawled"), F.lpad(_number("missing"), 8, " "), F.lit(" to go"),
+        F.lpad(_number("rows"), 14, " "), F.lit(" rows"),
     )
-    miss = title.unionByName(cells).unionByName(more).withColumn(
-        "n", F.dense_rank().over(Window.partitionBy("board").orderBy("_yo", "n"))
-    ).withColumn("section", F.lit(2)).drop("_yo")
-    body = head.select("board", "section", "n", "line").unionByName(year_lines.select("board", "section", "n", "line")).unionByName(
-        miss.select("board", "section", "n", "line")
+    next_cells = F.transform("cells", lambda c: F.concat(F.lit("       next: "), c["combo_key"]))
+    others = F.when(F.col("more") > 0, F.array(F.concat(F.lit("       and "), _number("more"), F.lit(" others"))))
+    none = F.array().cast("array<string>")
+    per_year = years.join(missing, ["board", "year"], "left").select(
+        "board", "year", F.concat(F.array(year_line), F.coalesce(next_cells, none), F.coalesce(others, none)).alias("lines")
     )
-    w = Window.partitionBy("board").orderBy("section", "n")
-    return body.select("board", F.row_number().over(w).cast("int").alias("line_no"), "line")
+    lines = summary.unionByName(per_year).select("board", year_order().alias("_year"), "year", F.posexplode("lines").alias("n", "line"))
+    w = Window.partitionBy("board").orderBy(F.col("year").isNotNull(), "_year", "n")
+    return lines.select("board", F.row_number().over(w).cast("int").alias("line_no"), "line")
 
 
 def grid_years() -> list[str]:

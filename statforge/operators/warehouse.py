@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from statforge import schemas
 from statforge.operators.merge import keep_first
 from statforge.session import new_work_dir
+from statforge.sources.stored import exists
 
 
 @dataclass(frozen=True)
@@ -72,12 +73,7 @@ def first_rows(t: Target, source: DataFrame, year: int | None = None) -> DataFra
 
 def read_target(spark: SparkSession, folder: str, t: Target) -> DataFrame | None:
     path = os.path.join(folder, t.name)
-    if not os.path.exists(path) and "://" not in folder:
-        return None
-    try:
-        return spark.read.schema(t.schema).parquet(path)
-    except Exception:
-        return None
+    return spark.read.schema(t.schema).parquet(path) if exists(spark, path) else None
 
 
 def insert_or_ignore(t: Target, source: DataFrame, folder: str, year: int | None = None) -> DataFrame:
@@ -108,28 +104,50 @@ def clustered(rows: DataFrame, t: Target) -> DataFrame:
     return rows.repartitionByRange("match_id").sortWithinPartitions(*t.keys)
 
 
-def load_all(sources: dict[str, DataFrame], folder: str, year: int | None = None) -> dict[str, DataFrame]:
-    """Load the three tables; returns the rows each one inserted."""
-    return {t.name: insert_or_ignore(t, sources[t.source], folder, year) for t in TARGETS}
+def load_all(
+    sources: dict[str, DataFrame], folder: str, year: int | None = None, targets: list[Target] = TARGETS
+) -> dict[str, DataFrame]:
+    """Load the chosen tables; returns the rows each one inserted.
+
+    Loaded rows whose match isn't loaded are reported in the table
+    ``orphan_rows`` of the same folder.
+    """
+    inserted = {t.name: insert_or_ignore(t, sources[t.source], folder, year) for t in targets}
+    write_orphans(folder, next(iter(sources.values())).sparkSession)
+    return inserted
+
+
+def write_orphans(folder: str, spark: SparkSession) -> None:
+    loaded = {t.name: read_target(spark, folder, t) for t in TARGETS}
+    report = orphans({name: rows for name, rows in loaded.items() if rows is not None})
+    if report is not None:
+        report.write.mode("overwrite").parquet(os.path.join(folder, "orphan_rows"))
 
 
 def reset_load(sources: dict[str, DataFrame], folder: str, year: int | None = None) -> str:
-    """Drop-and-reload: the three tables are rebuilt in a new folder from the sources.
+    """Replace the three tables in ``folder`` by what the sources give; returns the folder.
 
-    Returns the new folder; the previous one is left as it was (never
-    overwritten while it could still be read).
+    All new rows are staged first, so the tables are replaced only when
+    everything is ready, also if the sources were read from them.
     """
     spark = next(iter(sources.values())).sparkSession
     fresh = new_work_dir(spark, "warehouse")
     for t in TARGETS:
-        clustered(first_rows(t, sources[t.source], year), t).write.mode("overwrite").option(
-            "compression", "zstd"
-        ).parquet(os.path.join(fresh, t.name))
-    return fresh
+        first_rows(t, sources[t.source], year).write.mode("overwrite").parquet(os.path.join(fresh, t.name))
+    for t in TARGETS:
+        rows = spark.read.schema(t.schema).parquet(os.path.join(fresh, t.name))
+        clustered(rows, t).write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(folder, t.name))
+    write_orphans(folder, spark)
+    return folder
+
 
+def load_counts(
+    sources: dict[str, DataFrame], folder: str | None, year: int | None = None, loaded: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Per table: rows read, rejected by the not-null rule, ignored as later repeats or present keys, inserted.
 
-def load_counts(sources: dict[str, DataFrame], folder: str | None, year: int | None = None) -> DataFrame:
-    """Per table: rows read, rejected by the not-null rule, ignored as later repeats or present keys, inserted."""
+    ``loaded`` gives the rows that a load inserted; without it they are worked out from the sources.
+    """
     out = None
     for t in TARGETS:
         src = sources[t.source]
@@ -139,8 +157,8 @@ def load_counts(sources: dict[str, DataFrame], folder: str | None, year: int | N
         read_n = src.groupBy(F.lit(t.name).alias("table_name")).agg(
             F.count(F.lit(1)).alias("read"), F.count_if(first_null(t).isNotNull()).alias("rejected_null")
         )
-        firsts = first_rows(t, src)
-        if existing is not None:
+        firsts = loaded[t.name] if loaded else first_rows(t, src)
+        if existing is not None and not loaded:
             firsts = firsts.join(existing.select(*t.keys), t.keys, "left_anti")
         ins = firsts.groupBy(F.lit(t.name).alias("table_name")).agg(F.count(F.lit(1)).alias("inserted"))
         row = read_n.join(ins, "table_name", "left").fillna(0, ["inserted"]).select(
@@ -179,7 +197,7 @@ def orphans(loaded: dict[str, DataFrame]) -> DataFrame:
     """Loaded map and player rows whose match_id is not a loaded match, counted per match."""
     ids = loaded["matches"].select("match_id").distinct()
     out = None
-    for name in ("maps", "player_stats"):
+    for name in (n for n in ("maps", "player_stats") if n in loaded):
         part = (
             loaded[name].join(ids, "match_id", "left_anti").groupBy("match_id")
             .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "match_id", "rows")

@@ -314,29 +314,26 @@ def board_page_profile(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- warehouse ----------------------------------------------------------------------------------
 
-def _load_into_empty(spark: SparkSession, d: str, year: int | None = None) -> str:
-    folder = new_work_dir(spark, "warehouse")
-    W.load_all(_sources(spark, d), folder, year)
-    return folder
-
-
 def warehouse_load(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
     """Load the stored tables into empty warehouse tables (insert-or-ignore, keep first); returns matches."""
-    folder = _load_into_empty(spark, d, year)
-    W.load_counts(_sources(spark, d), None, year).write.mode("overwrite").parquet(os.path.join(folder, "_load_counts"))
-    return spark.read.schema(schemas.WH_MATCHES).parquet(os.path.join(folder, "matches"))
+    folder, sources = new_work_dir(spark, "warehouse"), _sources(spark, d)
+    loaded = W.load_all(sources, folder, year)
+    W.load_counts(sources, None, year, loaded).write.mode("overwrite").parquet(os.path.join(folder, "load_counts"))
+    return W.read_target(spark, folder, W.MATCHES)
 
 
 def warehouse_load_maps(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
     """The warehouse maps table after a load into an empty target."""
-    folder = _load_into_empty(spark, d, year)
-    return spark.read.schema(schemas.WH_MAPS).parquet(os.path.join(folder, "maps"))
+    folder = new_work_dir(spark, "warehouse")
+    W.load_all(_sources(spark, d), folder, year, [W.MATCHES, W.MAPS])
+    return W.read_target(spark, folder, W.MAPS)
 
 
 def warehouse_load_player_lines(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
     """The warehouse player stats table after a load into an empty target."""
-    folder = _load_into_empty(spark, d, year)
-    return spark.read.schema(schemas.WH_PLAYER_STATS).parquet(os.path.join(folder, "player_stats"))
+    folder = new_work_dir(spark, "warehouse")
+    W.load_all(_sources(spark, d), folder, year, [W.MATCHES, W.PLAYER_STATS])
+    return W.read_target(spark, folder, W.PLAYER_STATS)
 
 
 def warehouse_load_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -346,9 +343,9 @@ def warehouse_load_counts(spark: SparkSession, d: str) -> DataFrame:
 
 def warehouse_reset_load(spark: SparkSession, d: str) -> DataFrame:
     """Reset load: drop the warehouse tables and reload them from the stored tables; returns matches."""
-    first = _load_into_empty(spark, d)
-    fresh = W.reset_load(_sources(spark, d), first)
-    return spark.read.schema(schemas.WH_MATCHES).parquet(os.path.join(fresh, "matches"))
+    folder, sources = new_work_dir(spark, "warehouse"), _sources(spark, d)
+    W.load_all(sources, folder)
+    return W.read_target(spark, W.reset_load(sources, folder), W.MATCHES)
 
 
 def orphan_rows(spark: SparkSession, d: str) -> DataFrame:
