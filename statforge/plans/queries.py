@@ -22,7 +22,9 @@ from statforge.operators import completeness as C
 from statforge.operators import listing as L
 from statforge.operators import match_pages as M
 from statforge.operators import ratings as RT
+from statforge.operators import tenure
 from statforge.operators import warehouse as W
+from statforge.operators.crawl_plan import crawl_plan
 from statforge.operators.inspect import challenge_rows, filter_links, page_profile, retry_list, sample_match_pages
 from statforge.operators.merge import union_relaxed
 from statforge.operators.progress import export_json
@@ -131,6 +133,22 @@ def results_batch_counts(spark: SparkSession, d: str) -> DataFrame:
     return L.batch_counts(counted, prefix, read_stored(spark, d, "match_results"))
 
 
+def results_crawl_plan(spark: SparkSession, d: str) -> DataFrame:
+    """Listing pages each crawl run and year needs, with their URL and whether they are landed, failed or missing."""
+    pages, listing, _ = _listing(spark, d)
+    return crawl_plan(pages, listing)
+
+
+def player_team_tenure(spark: SparkSession, d: str) -> DataFrame:
+    """Per player and team, first and last match and matches played, from lineups and player rows."""
+    return tenure.player_team_tenure(read_stored(spark, d, "match_results", ordered=True), read_stored(spark, d, "player_lines"))
+
+
+def player_id_lookup(spark: SparkSession, d: str) -> DataFrame:
+    """The leaderboard id of each match player and team, with how it was matched."""
+    return tenure.player_ids(player_team_tenure(spark, d), read_stored(spark, d, "player_board"))
+
+
 def sample_head_tail(spark: SparkSession, d: str) -> DataFrame:
     """Per crawl run and year, the first five and last five counted listed matches."""
     counted, prefix = _counted(spark, d)

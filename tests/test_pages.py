@@ -5,6 +5,7 @@ import datetime as dt
 from statforge.operators import boards as B
 from statforge.operators import listing as L
 from statforge.operators import match_pages as M
+from statforge.operators.crawl_plan import crawl_plan
 from statforge.schemas import RAW_PAGES
 from statforge.sources.pages import landed_pages
 
@@ -143,3 +144,27 @@ def test_team_board_rows(spark):
     ]
     stamp = B.page_board_rows(landed_pages(raw), "team").select("scraped_at").first()[0]
     assert stamp == "2026-12-01T10:00:00.000000+00:00"
+
+
+def test_crawl_plan_goes_on_where_pages_are_missing(spark):
+    announced = RESULTS_0.replace("1,234", "304")
+    silent = RESULTS_100
+    nothing_listed = "<div class='results-holder'></div>"
+    raw = spark.createDataFrame([
+        _row(1, "results", announced, offset=0), _row(1, "results", announced, offset=0),
+        _row(2, "results", RESULTS_100, offset=200), _row(3, "results", None, offset=200, minutes=5),
+        _row(4, "results", RESULTS_100, offset=300),
+        _row(5, "results", silent, offset=0, year="all"), _row(6, "results", silent, offset=100, year="all"),
+        _row(7, "results", silent, offset=0, run=2), _row(8, "results", nothing_listed, offset=100, run=2),
+    ], RAW_PAGES)
+    pages = landed_pages(raw)
+    plan = crawl_plan(pages, L.extract_listing(pages))
+    site = "https://www.arena-stats.test/results"
+    dates = "?startDate=2020-01-01&endDate=2020-12-31"
+    assert sorted(tuple(r) for r in plan.collect()) == [
+        (1, "2020", 0, site + dates, "landed", 4), (1, "2020", 100, site + dates + "&offset=100", "missing", 4),
+        (1, "2020", 200, site + dates + "&offset=200", "failed", 4), (1, "2020", 300, site + dates + "&offset=300", "landed", 4),
+        (1, "all", 0, site, "landed", None), (1, "all", 100, site + "?offset=100", "landed", None),
+        (1, "all", 200, site + "?offset=200", "missing", None),
+        (2, "2020", 0, site + dates, "landed", None),
+    ]
