@@ -5,8 +5,9 @@ word that belongs there. A document's score is the sum of the log-probabilities
 of all its words, each predicted from both sides.
 
 The most frequent words are symbols of their own; all others share symbols by
-their ending, within which every different word is equally likely. The counts
-behind this cover the whole corpus. Training does too: in each pass every task
+their ending, within which each word is as likely as it is frequent in the whole
+corpus. The counts behind this are a table with every word: those that are common
+go to all tasks, the others are joined in. Training covers the whole corpus too: in each pass every task
 masks a part of the words of its own documents, follows the gradient in numpy
 from the current weights, and Spark averages what the tasks arrive at.
 """
@@ -15,9 +16,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from statforge.session import ship_package
 
 FREQUENT = 192
 ENDINGS = 64
+#: Words at least this frequent are common. There are at most half a million of them, however large the corpus.
+COMMON = 2e-6
 HIDDEN = 24
 SIDES = (-2, -1, 1, 2)
 #: Each pass masks every so many words, another set each time.
@@ -43,11 +47,19 @@ WORD = re.compile(r"\w+")
 
 @dataclass
 class Model:
-    """Symbols of frequent words, log of how many words share each symbol, and the network's weights."""
+    """What the network and the counts have learned.
+
+    symbols: of frequent words. shared: by symbol, the log of how often the words
+    that share it occur, 0 for a word of its own. common: how often each common
+    word occurs that shares a symbol. counts: (word, n) of all words that do and
+    occur more than once; any other word counts as one that occurs once.
+    """
 
     symbols: dict[str, int]
     shared: np.ndarray
     weights: np.ndarray
+    common: dict[str, int]
+    counts: DataFrame | None
 
     @property
     def size(self) -> int:
@@ -73,33 +85,44 @@ def _ending(word: Column) -> Column:
 
 
 class Reader:
-    """Turns texts into symbols and their neighbours."""
+    """Turns texts into numbered words, their symbols and their neighbours."""
 
     def __init__(self, model: Model):
-        self.model, self.seen = model, dict(model.symbols)
-
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Symbols of all words, the symbols around each (``size`` for none), and the number of words of each text."""
-        seen, model, none = self.seen, self.model, self.model.size
-        if len(seen) > REMEMBER:
-            self.seen = seen = dict(model.symbols)
-        line, lengths = [none, none], []
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        """Start numbering anew; number 0 stands for no word."""
+        self.numbers: dict[str, int] = {}
+        self.words, self.symbols, self.log_counts = [""], array("i", [self.model.size]), array("d", [0.0])
+
+    def number(self, word: str) -> int:
+        """Number a new word; its log count is nan if only the table of counts can tell it."""
+        own = self.model.symbols.get(word)
+        self.numbers[word] = len(self.words)
+        self.words.append(word)
+        self.symbols.append(len(self.model.symbols) + ending(word) if own is None else own)
+        self.log_counts.append(0.0 if own is not None else np.log(self.model.common.get(word, np.nan)))
+        return self.numbers[word]
+
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Numbers and symbols of all words, the symbols around each (``size`` for none), and the number of words of each text."""
+        if len(self.words) > REMEMBER:
+            self.forget()
+        numbers, line, lengths = self.numbers, [0, 0], []
         for text in texts:
             own = WORD.findall((text or "").lower())
             for w in own:
-                s = seen.get(w)
-                if s is None:
-                    s = seen[w] = len(model.symbols) + ending(w)
-                line.append(s)
-            line += [none, none]
+                line.append(numbers.get(w) or self.number(w))
+            line += [0, 0]
             lengths.append(len(own))
-        row = np.array(line, np.int32)
-        at = np.flatnonzero(row < none)
-        return row[at], np.stack([row[at + side] for side in SIDES]), np.array(lengths, np.int64)
+        number = np.array(line, np.int32)
+        row, at = np.array(self.symbols, np.int32)[number], np.flatnonzero(number)
+        return number[at], row[at], np.stack([row[at + side] for side in SIDES]), np.array(lengths, np.int64)
 
 
 def log_probabilities(model: Model, target: np.ndarray, around: np.ndarray) -> np.ndarray:
-    """Of each word given those around it."""
+    """Of each word given those around it, but for the log of its own count if it shares its symbol."""
     table, bias, out, out_bias = model.parts(model.weights)
     result = np.empty(len(target))
     for k in range(0, len(target), 4096):
@@ -156,14 +179,17 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def train(documents: DataFrame, passes: int = PASSES) -> Model:
-    """Fit the model on all documents. The driver gets the frequent words and the averaged weights only."""
+    """Fit the model on all documents. The driver gets the common words and the averaged weights only."""
     counts = stage(word_counts(documents), "word-counts")
     top = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
     rare = counts.where(~F.col("word").isin(top)) if top else counts
-    words = {r["ending"]: r["words"] for r in rare.groupBy(_ending(F.col("word")).alias("ending")).agg(F.count("*").alias("words")).collect()}
-    shared = np.log(np.array([1.0] * len(top) + [words.get(k, 0) + 1.0 for k in range(ENDINGS)]))
+    sums = {r["ending"]: r["n"] for r in rare.groupBy(_ending(F.col("word")).alias("ending")).agg(F.sum("n").alias("n")).collect()}
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    common = {r["word"]: r["n"] for r in rare.where(F.col("n") >= COMMON * total).collect()}
+    # One more than there are, for a word that the corpus doesn't hold.
+    shared = np.log(np.array([1.0] * len(top) + [sums.get(k, 0) + 1.0 for k in range(ENDINGS)]))
     weights = np.random.default_rng(0).normal(0, 0.1, n_weights(len(shared))).astype(np.float32)
-    model = Model({w: k for k, w in enumerate(top)}, shared, weights)
+    model = Model({w: k for k, w in enumerate(top)}, shared, weights, common, rare.where("n > 1"))
     for k in range(passes):
         model.weights = _one_pass(documents, model, k)
     return model
@@ -171,14 +197,14 @@ def train(documents: DataFrame, passes: int = PASSES) -> Model:
 
 def _one_pass(documents: DataFrame, model: Model, k: int) -> np.ndarray:
     ship_package(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, common={}, counts=None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         reader, weights, seen = Reader(model), model.weights.copy(), 0
         memory = np.full_like(weights, 1e-3)
         for batch in batches:
-            target, around, _ = reader.read(batch.column("text").to_pylist())
+            _, target, around, _ = reader.read(batch.column("text").to_pylist())
             learn(model, weights, memory, target[k % MASKED :: MASKED], around[:, k % MASKED :: MASKED])
             seen += len(target)
         if seen:
@@ -194,18 +220,26 @@ def _one_pass(documents: DataFrame, model: Model, k: int) -> np.ndarray:
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Per document row: doc_id, n_words, log_likelihood (0 without words) and per_word, its mean (null without words)."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, counts=None))
 
     def start() -> Callable[[list[str | None]], dict[str, list]]:
         model = shared.value
         reader = Reader(model)
 
         def run(texts: list[str | None]) -> dict[str, list]:
-            target, around, lengths = reader.read(texts)
+            number, target, around, lengths = reader.read(texts)
             owner = np.repeat(np.arange(len(texts)), lengths)
-            return {"n_words": lengths, "log_likelihood": np.bincount(owner, log_probabilities(model, target, around), len(texts))}
+            log_n = np.array(reader.log_counts)[number]
+            sums = np.bincount(owner, log_probabilities(model, target, around) + np.nan_to_num(log_n), len(texts))
+            others: list[list[str]] = [[] for _ in texts]
+            for k in np.flatnonzero(np.isnan(log_n)).tolist():
+                others[owner[k]].append(reader.words[number[k]])
+            return {"n_words": lengths, "known": sums, "others": others}
 
         return run
 
-    new = {"n_words": ("bigint", pa.int64()), "log_likelihood": ("double", pa.float64())}
-    return map_texts(documents, ["doc_id"], new, start).withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    new = {"n_words": ("bigint", pa.int64()), "known": ("double", pa.float64()), "others": ("array<string>", pa.list_(pa.string()))}
+    rows = stage(map_texts(documents, ["doc_id"], new, start).withColumn("row", F.monotonically_increasing_id()), "word-scores")
+    counted = rows.select("row", F.explode("others").alias("word")).join(model.counts, "word").groupBy("row").agg(F.sum(F.log("n")).alias("more"))
+    out = rows.join(counted, "row", "left").select("doc_id", "n_words", (F.col("known") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood"))
+    return out.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))

@@ -261,3 +261,15 @@ def test_pseudo_likelihood_prefers_texts_in_order(spark):
     assert mean(ordered) > mean(mixed) + 1
     empty = pseudo_likelihood.score(spark.createDataFrame([(1, None)], schema), model).first()
     assert (empty["n_words"], empty["log_likelihood"], empty["per_word"]) == (0, 0.0, None)
+
+
+@pytest.mark.parametrize("common", [0, 1])
+def test_pseudo_likelihood_knows_how_frequent_every_word_is(spark, monkeypatch, common):
+    """Words that share a symbol differ by their counts, whether those go to all tasks or are joined in."""
+    monkeypatch.setattr(pseudo_likelihood, "COMMON", common)
+    lines = [" ".join(f"top{k}" for k in range(pseudo_likelihood.FREQUENT))] * 30 + ["harbour"] * 20 + ["xxour"]
+    schema = "doc_id long, text string"
+    model = pseudo_likelihood.train(spark.createDataFrame(list(enumerate(lines)), schema))
+    asked = spark.createDataFrame([(1, "harbour"), (2, "xxour"), (3, "yyour"), (3, "yyour")], schema)
+    found = sorted((r["doc_id"], r["log_likelihood"]) for r in pseudo_likelihood.score(asked, model).collect())
+    assert found[0][1] - found[1][1] == pytest.approx(np.log(20)) and found[1][1] == found[2][1] == found[3][1]
