@@ -7,9 +7,10 @@ of all its words, each predicted from both sides.
 The most frequent words are symbols of their own; all others share symbols by
 their ending, within which each word is as likely as it is frequent in the whole
 corpus. The counts behind this are a table with every word: those that are common
-go to all tasks, the others are joined in. Training covers the whole corpus too: in each pass every task
-masks a part of the words of its own documents, follows the gradient in numpy
-from the current weights, and Spark averages what the tasks arrive at.
+go to all tasks, the others are joined in. Training covers the whole corpus too,
+with every word masked in one of the passes: each task follows the gradient over
+the masked words of its own documents in numpy, from the current weights, and
+Spark averages what the tasks arrive at.
 """
 
 from __future__ import annotations
@@ -36,8 +37,7 @@ ENDINGS = 64
 COMMON = 2e-6
 HIDDEN = 24
 SIDES = (-2, -1, 1, 2)
-#: Each pass masks every so many words, another set each time.
-MASKED = 8
+#: Each pass masks another part of the words; together they mask every word once.
 PASSES = 2
 BATCH = 512
 RATE = 0.1
@@ -157,6 +157,12 @@ def learn(model: Model, weights: np.ndarray, memory: np.ndarray, target: np.ndar
         weights -= RATE * grad / np.sqrt(memory)
 
 
+def masked(lengths: np.ndarray, k: int, passes: int) -> np.ndarray:
+    """Which words of texts of these lengths pass k masks, by their place in their text."""
+    place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return place % passes == k
+
+
 def word_counts(documents: DataFrame) -> DataFrame:
     """(word, n) over all documents, counted in each task before they are shuffled."""
     ship_package(documents.sparkSession)
@@ -191,11 +197,11 @@ def train(documents: DataFrame, passes: int = PASSES) -> Model:
     weights = np.random.default_rng(0).normal(0, 0.1, n_weights(len(shared))).astype(np.float32)
     model = Model({w: k for k, w in enumerate(top)}, shared, weights, common, rare.where("n > 1"))
     for k in range(passes):
-        model.weights = _one_pass(documents, model, k)
+        model.weights = _one_pass(documents, model, k, passes)
     return model
 
 
-def _one_pass(documents: DataFrame, model: Model, k: int) -> np.ndarray:
+def _one_pass(documents: DataFrame, model: Model, k: int, passes: int) -> np.ndarray:
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(replace(model, common={}, counts=None))
 
@@ -204,8 +210,9 @@ def _one_pass(documents: DataFrame, model: Model, k: int) -> np.ndarray:
         reader, weights, seen = Reader(model), model.weights.copy(), 0
         memory = np.full_like(weights, 1e-3)
         for batch in batches:
-            _, target, around, _ = reader.read(batch.column("text").to_pylist())
-            learn(model, weights, memory, target[k % MASKED :: MASKED], around[:, k % MASKED :: MASKED])
+            _, target, around, lengths = reader.read(batch.column("text").to_pylist())
+            mine = masked(lengths, k, passes)
+            learn(model, weights, memory, target[mine], around[:, mine])
             seen += len(target)
         if seen:
             columns = {"cell": np.arange(len(weights), dtype=np.int32), "total": weights.astype(np.float64) * seen, "n": np.full(len(weights), seen)}

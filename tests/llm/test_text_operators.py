@@ -273,3 +273,16 @@ def test_pseudo_likelihood_knows_how_frequent_every_word_is(spark, monkeypatch,
     asked = spark.createDataFrame([(1, "harbour"), (2, "xxour"), (3, "yyour"), (3, "yyour")], schema)
     found = sorted((r["doc_id"], r["log_likelihood"]) for r in pseudo_likelihood.score(asked, model).collect())
     assert found[0][1] - found[1][1] == pytest.approx(np.log(20)) and found[1][1] == found[2][1] == found[3][1]
+
+
+def test_pseudo_likelihood_learns_from_every_word(spark):
+    """The eighth word of each text of eight follows from the seventh."""
+    start, schema = "one two three four five six ", "doc_id long, text string"
+    lines = [(k, start + random.Random(k).choice(["p left", "q right"])) for k in range(10_000)]
+    model = pseudo_likelihood.train(spark.createDataFrame(lines, schema))
+    asked = [(k, start + end) for k, end in enumerate(["p left", "p right", "q right", "q left"])]
+    found = {x["doc_id"]: x["log_likelihood"] for x in pseudo_likelihood.score(spark.createDataFrame(asked, schema), model).collect()}
+    assert found[0] > found[1] + 2 and found[2] > found[3] + 2
+    for passes in (1, 2, 3):
+        parts = [pseudo_likelihood.masked(np.array([0, 1, 5, 2]), k, passes) for k in range(passes)]
+        assert np.sum(parts, 0).tolist() == [1] * 8
