@@ -28,7 +28,17 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}")
+#: Characters of an account number by its country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: What follows the first four characters, by country; for others, as much as there is.
+IBAN_REST = {country: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}\b") for n, countries in IBAN_LENGTHS.items() for country in countries.split()}
+IBAN_ANY = re.compile(r"(?: ?[A-Z0-9]){11,30}\b")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{2,4}\)?[ ./-][0-9]{3,4}[ .-]?[0-9]{3,4}(?![0-9.-])")
 
 #: Confidence of a span without context, what a matching word within ``NEAR`` characters before it adds, and what counts.
@@ -54,6 +64,17 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of valid account numbers, each as long as its country has them, whatever follows."""
+    at = 0
+    while m := IBAN.search(text, at):
+        at = m.end()
+        rest = IBAN_REST.get(m[0][:2], IBAN_ANY).match(text, at)
+        if rest and mod97((m[0] + rest[0]).replace(" ", "")):
+            at = rest.end()
+            yield m.start(), at
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost address spans: for each @, the run of name characters before it and the domain after it."""
     free, at = 0, text.find("@")
@@ -89,7 +110,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
 def spans(text: str) -> list[tuple[str, int, int, float]]:
     """All spans with their confidence, by kind, then position. Added kinds never overlap base ones."""
     base = base_spans(text)
-    more = [("iban", *m.span()) for m in IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    more = [("iban", a, b) for a, b in accounts(text)]
     more += [("local_phone", *m.span()) for m in LOCAL_PHONE.finditer(text)]
     taken = sorted(s[1:] for s in base)
     out = []

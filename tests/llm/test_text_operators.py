@@ -151,6 +151,15 @@ def test_personal_data(spark):
     assert personal_data.base_spans("9" * 200_000 + "@" + "a" * 200_000) == []
 
 
+def test_account_numbers_among_capitals_and_numbers():
+    # Made-up payment lines around documentation account numbers.
+    account, spaced = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    for t in ("{} BIC COBADEFFXXX", "{} 500 EUR", "REF AB12 {} XY", "AB12 CD34 EF56 {}", "{0} {0} 7"):
+        for own in (account, spaced):
+            assert personal_data.redact(t.format(own)) == t.format("[IBAN]")
+    assert not [*personal_data.accounts(account + "1")] and not [*personal_data.accounts(account[:-1] + "1 BIC")]
+
+
 def test_byte_pairs(spark, documents, rows, tokenizer_path):
     library, own, r = Tokenizer.from_file(tokenizer_path), byte_pairs.BytePairs(tokenizer_path), random.Random(4)
     parts = ["<|endoftext|>", "<|start", "'s", "'LL", "x", " ", "\x1c", "\x85", "é", "Σ", "İ", "ﬁ", "1", "½", "中", "👍", "don't", "\n\n", "ß", "||"]
