@@ -74,26 +74,30 @@ def _surroundings(texts: DataFrame) -> DataFrame:
 
 
 class Neighbours:
-    """Compares suffixes in sorted order; for each, how far around it fifty-word windows occur at another one.
+    """Compares suffixes in sorted order; for each, how far around it fifty-word windows occur in another text.
 
     For every split of fifty words into some before and the rest after the
     suffix, it remembers the words before of the suffixes that agree with the
     current one in the rest: in sorted order those are always the latest ones.
+    Suffixes that agree within one text only wait until another text has the window.
     """
 
+    #: Stands for the suffixes of a window that several texts have: like any of them, it has more than one text.
+    SEVERAL = (None, None, None, 0, 1)
+
     def __init__(self) -> None:
         self.last: list[str] = []
         self.met: list[dict[int, list]] = [{} for _ in range(RUNS)]
         self.open: list[list] = []
 
-    def add(self, key: int, after: str, before: str) -> Iterator[tuple[int, int, int]]:
-        """Take the next suffix; gives (key, words before, words after) of those whose matches are complete."""
+    def add(self, key: int, after: str, before: str, low: int, high: int) -> Iterator[tuple[int, int, int]]:
+        """Take the next suffix, with the lowest and highest hash of the texts that have it; gives (key, words before, words after) of those whose matches are complete."""
         own = after.split(" ")
         same = next((k for k, (a, b) in enumerate(zip(own, self.last, strict=False)) if a != b), min(len(own), len(self.last)))
         self.last = own
         if same < GRAM:
             yield from self.close()
-        row = [key, -1, -1]  # key, most and least words before the suffix in a repeated window
+        row = [key, -1, -1, low, high]  # key, most and least words before the suffix in a repeated window, texts
         self.open.append(row)
         chain, back = 0, before.split(" ") if before else []
         for k in range(min(RUNS, len(back) + 1)):
@@ -104,15 +108,20 @@ class Neighbours:
             if PASSAGE - k > len(own):
                 continue
             other = self.met[k].setdefault(chain, row)
-            if other is not row:
-                for r in (row, other):
-                    r[1], r[2] = max(r[1], k), k if r[2] < 0 else min(r[2], k)
+            if other is row:
+                continue
+            if low == high == other[3] == other[4]:
+                self.met[k].setdefault((chain,), []).append(row)
+                continue
+            for r in (row, *([] if other is self.SEVERAL else [other]), *self.met[k].pop((chain,), ())):
+                r[1], r[2] = max(r[1], k), k if r[2] < 0 else min(r[2], k)
+            self.met[k][chain] = self.SEVERAL
         for k in range(len(back) + 1, RUNS):
             if PASSAGE - k > same:
                 self.met[k].clear()
 
     def close(self) -> Iterator[tuple[int, int, int]]:
-        yield from ((key, most, PASSAGE - least) for key, most, least in self.open if most >= 0)
+        yield from ((key, most, PASSAGE - least) for key, most, least, *_ in self.open if most >= 0)
         self.open = []
         for m in self.met:
             m.clear()
@@ -127,7 +136,7 @@ def _matches(distinct: DataFrame) -> DataFrame:
         near, found = Neighbours(), []
         first = last = None
         for batch in batches:
-            for row in zip(batch["around"], batch["after"], batch["before"], strict=True):
+            for row in zip(batch["around"], batch["after"], batch["before"], batch["low"], batch["high"], strict=True):
                 first, last = first or row[1], row[1]
                 found += near.add(*row)
             yield pd.DataFrame(found, columns=["around", "back", "ahead"]).assign(edge=None)
@@ -137,7 +146,7 @@ def _matches(distinct: DataFrame) -> DataFrame:
             edges = [" ".join(own.split(" ")[:GRAM]) for own in (first, last)]
             yield pd.DataFrame({"around": None, "back": None, "ahead": None, "edge": list(dict.fromkeys(edges))})
 
-    found = stage(placed.select("around", "after", "before").mapInPandas(run, "around bigint, back int, ahead int, edge string"), "matches")
+    found = stage(placed.select("around", "after", "before", "low", "high").mapInPandas(run, "around bigint, back int, ahead int, edge string"), "matches")
     edges = found.where("edge is not null").groupBy("edge").count().where("count > 1").select("edge")
     own = found.where("edge is null").select("around", "back", "ahead")
     return own.unionByName(_matches_across(distinct, stage(edges, "edges")))
@@ -151,13 +160,13 @@ def _matches_across(distinct: DataFrame, edges: DataFrame) -> DataFrame:
     fifty-word window around the suffix instead of by sorted order.
     """
     near = distinct.withColumn("edge", F.substring_index("after", " ", GRAM)).join(F.broadcast(edges), "edge", "left_semi")
-    near = near.select("around", F.split("after", " ").alias("a"), F.when(F.col("before") == "", F.array().cast("array<string>")).otherwise(F.split("before", " ")).alias("b"))
-    windows = near.select("around", "a", "b", F.explode(F.sequence(F.lit(0), F.least(F.size("b"), F.lit(RUNS - 1)))).alias("k"))
+    near = near.select("around", "low", "high", F.split("after", " ").alias("a"), F.when(F.col("before") == "", F.array().cast("array<string>")).otherwise(F.split("before", " ")).alias("b"))
+    windows = near.select("around", "low", "high", "a", "b", F.explode(F.sequence(F.lit(0), F.least(F.size("b"), F.lit(RUNS - 1)))).alias("k"))
     windows = windows.where(F.size("a") >= PASSAGE - F.col("k")).select(
-        "around", "k", F.xxhash64("k", F.slice("a", F.lit(1), PASSAGE - F.col("k")), F.slice("b", F.lit(1), F.col("k"))).alias("window")
+        "around", "low", "high", "k", F.xxhash64("k", F.slice("a", F.lit(1), PASSAGE - F.col("k")), F.slice("b", F.lit(1), F.col("k"))).alias("window")
     )
     windows = stage(windows, "edge-windows")
-    shared = windows.groupBy("window").agg(F.min("around").alias("low"), F.max("around").alias("high")).where("low != high")
+    shared = windows.groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
     return windows.join(shared, "window", "left_semi").groupBy("around").agg(
         F.max("k").alias("back"), (F.lit(PASSAGE) - F.min("k")).alias("ahead")
     )

@@ -226,6 +226,29 @@ def test_passages_with_partners_in_other_sorted_parts(spark):
     assert len(expected) > 50 and same(found.select("doc_id", "n_words", "n_repeated").collect(), expected)
 
 
+def test_passages_repeated_within_one_text_only(spark):
+    """Texts hold a passage twice; of the texts that share words with them, few hold fifty of these in a row."""
+    rows = []
+    for k in range(0, 300, 3):
+        passage = text(k, 60).split()
+        rows.append((k, " ".join([text(k + 1000, 40), *passage, text(k + 2000, 40), *passage, text(k + 3000, 40)])))
+        rows.append((k + 1, " ".join([text(k + 4000, 40), *passage[5:54], text(k + 5000, 40)])))
+        if k % 4 == 0:
+            rows.append((k + 2, " ".join([text(k + 6000, 40), *passage[3:56], text(k + 7000, 40)])))
+    where = {}
+    cut = [(k, t.split()) for k, t in rows]
+    for k, w in cut:
+        for at in range(len(w) - 49):
+            where.setdefault(tuple(w[at : at + 50]), set()).add(k)
+    expected = []
+    for k, w in cut:
+        hit = {x for at in range(len(w) - 49) if len(where[tuple(w[at : at + 50])]) > 1 for x in range(at, at + 50)}
+        if hit:
+            expected.append((k, len(w), len(hit)))
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len(expected) == 50 and same(found.select("doc_id", "n_words", "n_repeated").collect(), expected)
+
+
 def test_marginals_equal_enumeration():
     r = np.random.default_rng(6)
     lengths, move = r.integers(0, 6, 9), r.normal(size=(2, 2))
