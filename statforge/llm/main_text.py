@@ -57,13 +57,49 @@ class Block:
     score: float
 
 
+@dataclass
+class Element:
+    """parent: its number. named: whether its class, id or role names boilerplate. held: characters of text in it."""
+
+    parent: int
+    article: bool
+    named: bool
+    held: int = 0
+
+
+def named_boilerplate(elements: list[Element]) -> list[float]:
+    """By element, how far names of its own and around it tell boilerplate, from 0 to 1.
+
+    A name counts in full on an element with up to half of the page's text, and
+    less the more it has: one around nearly everything tells of the layout. The
+    largest article is free of the names around it, as is one that is most of it.
+    """
+    for e in reversed(elements[1:]):
+        elements[e.parent].held += e.held
+    total = max(1, elements[0].held)
+    largest = max((e for e in elements if e.article and not e.named), key=lambda e: e.held, default=None)
+    # By element, how far it is boilerplate, and whether it is in the largest article.
+    found = [(0.0, False)]
+    for e in elements[1:]:
+        told, inside = found[e.parent]
+        inside = inside or e is largest
+        if e.named and not e.article:
+            told = max(told, min(1.0, 2 - 2 * e.held / total))
+        elif e is largest or inside and e.article and not e.named and 2 * e.held > largest.held:
+            told = 0.0
+        found.append((told, inside))
+    return [told for told, _ in found]
+
+
 def blocks(html: str) -> list[Block]:
     """The text blocks of a page in page order, with their classifier score."""
-    # Open elements: name, own number, inside an article, inside boilerplate, silent
+    # Open elements: name, own number, inside an article, inside an element for boilerplate, silent
     stack: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+    elements = [Element(0, False, False)]
     found: list[Block] = []
+    holders: list[tuple[int, bool]] = []
     text: list[str] = []
-    linked, made, at = 0, 0, 0
+    linked, at = 0, 0
 
     def end() -> None:
         nonlocal linked
@@ -72,10 +108,12 @@ def blocks(html: str) -> list[Block]:
             around = next(e for e in reversed(stack) if e[0] not in INLINE)
             w = WEIGHTS
             score = w["start"] + w["words"] * min(LONGEST, line.count(" ") + 1) + w["links"] * min(1.0, linked / len(line))
-            score += w["article"] * around[2] + w["boilerplate"] * around[3]
+            score += w["article"] * around[2]
             score += w["heading"] * bool(re.fullmatch("h[1-6]", around[0])) + w["paragraph"] * (around[0] in ("p", "blockquote", "pre"))
             parent = next((e for e in reversed(stack[: stack.index(around)]) if e[0] not in INLINE), stack[0])
             found.append(Block(line, parent[1], score))
+            holders.append((around[1], around[3]))
+            elements[around[1]].held += len(line)
         text.clear()
         linked = 0
 
@@ -114,18 +152,21 @@ def blocks(html: str) -> list[Block]:
                 del stack[k:]
         if name in VOID:
             continue
-        made += 1
-        _, _, article, off, silent = stack[-1]
+        _, parent, article, off, silent = stack[-1]
         names = " ".join(filter(None, (x for g in NAMED.findall(m[3]) for x in g))) if "=" in m[3] else ""
-        off = off or name in BOILERPLATE or name not in ("html", "body", *ARTICLE) and bool(NAMES.search(names))
+        elements.append(Element(parent, name in ARTICLE, name not in ("html", "body") and bool(NAMES.search(names))))
+        off = off or name in BOILERPLATE
         silent = silent or name in SILENT or bool(m[3]) and bool(HIDDEN.search(m[3]))
-        stack.append((name, made, article or name in ARTICLE, off, silent))
+        stack.append((name, len(elements) - 1, article or name in ARTICLE, off, silent))
         if name in RAW:
             over = re.compile(rf"</{name}\s*>", re.I).search(html, at)
             at = over.end() if over else len(html)
             stack.pop()
     add(html[at:])
     end()
+    told = named_boilerplate(elements)
+    for block, (holder, off) in zip(found, holders, strict=True):
+        block.score += WEIGHTS["boilerplate"] * (1.0 if off else told[holder])
     return found
 
 

@@ -23,6 +23,21 @@ def test_main_text():
     assert main_text.main_text("<article>" + "<p>a</p>" * 3000 + "</article>").count("\n") == 2999
 
 
+def test_main_text_in_a_layout_named_after_its_parts():
+    long = " ".join(["word"] * 25)
+    story, note = f"<p>{long} one</p><p>{long} two</p><p>Short.</p>", f"<p>{long} note</p>"
+    kept = f"{long} one\n{long} two\nShort."
+    side = f'<div class="sidebar">{note}</div>'
+    comments = f'<div id="comments"><article class="comment">{note}</article></div>'
+    assert main_text.main_text(f'<div class="layout right-sidebar"><article>{story}</article></div>') == kept
+    assert main_text.main_text(f'<div class="layout right-sidebar"><article>{story}</article>{side}{comments}</div>') == kept
+    assert main_text.main_text(f'<div class="layout header menu"><div>{story}</div></div>') == kept
+    assert main_text.main_text(f'<article>{story}</article><div class="related"><article>{note}</article><article>{note}</article></div>') == kept
+    assert main_text.main_text(f"<article>{story}{side}</article>{comments}") == kept
+    assert main_text.main_text(f'<article>{story}</article><div class="related"><article>{note}</article></div>') == kept
+    assert main_text.main_text(f'<main><div class="right-sidebar"><article>{story}</article></div></main><footer>{note * 9}</footer>') == kept
+
+
 def test_page_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (2, None, None, "y"), (2, None, None, "y")], "page_id long, url string, html string, text string")
     found = main_text.page_texts(pages).collect()
