@@ -15,13 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statforge.llm.tables import hex_digest, text_key
+from statforge.llm.tables import UPPER, hex_digest, text_key
 
 WINDOW = 10
 #: Windows in one broadcast set: about 200 MB at ten words each.
 SLICE_ROWS = 1_000_000
 
-UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: A word is ASCII letters and digits and everything beyond ASCII; this is what stands between words.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 

@@ -15,6 +15,7 @@ from statforge.llm import (
     personal_data,
     pseudo_likelihood,
     repeated_passages,
+    sharding,
     token_files,
     toxicity,
 )
@@ -90,3 +91,9 @@ def nearest_vectors_of_sampled_rows(spark: SparkSession, folder: str) -> DataFra
     """The ten nearest vectors of every row whose id is divisible by 100, among all rows."""
     configure(spark)
     return nearest_vectors.nearest_rows(read(spark, folder, "embeddings"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, near equal in size and with equal texts together."""
+    configure(spark)
+    return sharding.shard_report(read(spark, folder, "documents"))

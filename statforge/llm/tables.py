@@ -11,12 +11,22 @@ from pyspark.sql.types import StructType
 
 from statforge.session import ship_package
 
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder, which may be any URI that Spark reads."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have yet: ``name``, with underscores added while it is taken."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_key(text: Column) -> Column:
     """A 128-bit key of a text, for joining results back to their row without moving the text (null: as empty)."""
     whole = F.coalesce(text, F.lit(""))
