@@ -29,9 +29,11 @@ from statforge.operators.inspect import challenge_rows, filter_links, page_profi
 from statforge.operators.merge import union_relaxed
 from statforge.operators.progress import export_json
 from statforge.plans import boards as BR
+from statforge.plans import dataset as DS
 from statforge.plans import results as R
 from statforge.plans.staging import stage
 from statforge.session import new_work_dir
+from statforge.sources.dataset import Dataset
 from statforge.sources.pages import landed_pages, page_read, read_raw_pages
 from statforge.sources.stored import read_stored, table_path
 
@@ -229,6 +231,21 @@ def results_full_run(spark: SparkSession, d: str) -> DataFrame:
     return R.full_run(spark, d)["matches"]
 
 
+def dataset_bootstrap(spark: SparkSession, d: str) -> DataFrame:
+    """A first run from nothing: all tables built from landed pages alone; returns what each holds per year."""
+    dataset = Dataset(spark, new_work_dir(spark, "dataset"))
+    DS.bootstrap(dataset, _raw(spark, d))
+    return DS.contents(dataset)
+
+
+def replace_refetched_matches(spark: SparkSession, d: str) -> DataFrame:
+    """Refetched matches saved whole, so rows that their newest page no longer has are gone; returns map_results."""
+    dataset = Dataset(spark, new_work_dir(spark, "dataset"))
+    DS.import_tables(spark, d, dataset)
+    DS.replace_refetched(dataset, _raw(spark, d))
+    return dataset.read("map_results")
+
+
 # ---- leaderboards -------------------------------------------------------------------------------
 
 def team_board_rows(spark: SparkSession, d: str) -> DataFrame:

@@ -30,7 +30,7 @@ from statforge.operators.merge import (
 from statforge.plans.staging import stage
 from statforge.session import new_work_dir
 from statforge.sources.pages import landed_pages, read_raw_pages
-from statforge.sources.stored import read_stored, table_path
+from statforge.sources.stored import exists, read_stored, table_path
 
 PARTS = ("matches", "maps", "stats")
 TABLES = {
@@ -54,15 +54,18 @@ class Landed:
     def chosen_per_match(self) -> DataFrame:
         return L.chosen_listing(self.counted, ["match_id"])
 
+    def new_tables(self) -> dict[str, DataFrame]:
+        return new_tables(self)
+
 
 def landed(spark: SparkSession, data_dir: str, years: tuple[int, int] | None = None, match_pages: bool = True) -> Landed:
     raw = read_raw_pages(spark, table_path(data_dir, "raw_pages"))
     if years is not None:
         raw = raw.where(F.col("year").try_cast("int").between(years[0], years[1]))
-    return _landed_from(raw, match_pages)
+    return landed_from(raw, match_pages)
 
 
-def _landed_from(raw: DataFrame, match_pages: bool = True) -> Landed:
+def landed_from(raw: DataFrame, match_pages: bool = True) -> Landed:
     """Parse and stage the listing and match pages of a raw page frame."""
     pages = landed_pages(raw)
     listing = stage(L.extract_listing(pages), "listing")
@@ -170,6 +173,19 @@ def force_rebuild(spark: SparkSession, data_dir: str, years: tuple[int, int], pa
     return out
 
 
+def lacking(fresh: dict[str, DataFrame], stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Of freshly parsed rows, those that the stored tables need: new matches in full, and parts that stored ones lack."""
+    saved = stored["matches"].select("year", "match_id").distinct()
+    new_headers = fresh["matches"].join(saved, ["year", "match_id"], "left_anti")
+    new_ids = new_headers.select("match_id").distinct()
+    out = {"matches": new_headers}
+    for part in ("maps", "stats"):
+        have = stored[part].select("year", "match_id").distinct()
+        want = new_ids.unionByName(saved.join(have, ["year", "match_id"], "left_anti").select("match_id")).distinct()
+        out[part] = fresh[part].join(want, "match_id", "left_semi")
+    return out
+
+
 def full_run_into(
     spark: SparkSession, raw_path: str, tables: dict[str, str], years: tuple[int, int] | None = None
 ) -> dict[str, DataFrame]:
@@ -186,25 +202,15 @@ def full_run_into(
     raw = read_raw_pages(spark, raw_path)
     if years is not None:
         raw = raw.where(F.col("year").try_cast("int").between(years[0], years[1]))
-    src = _landed_from(raw)
-    stored = {p: spark.read.schema(TABLES[p][1]).parquet(tables[p]) for p in PARTS}
-    fresh = new_tables(src)
-    saved = stored["matches"].select("year", "match_id").distinct()
-    new_headers = fresh["matches"].join(saved, ["year", "match_id"], "left_anti")
-    new_ids = new_headers.select("match_id").distinct()
-    want = {
-        part: new_ids.unionByName(
-            saved.join(stored[part].select("year", "match_id").distinct(), ["year", "match_id"], "left_anti")
-            .select("match_id")
-        ).distinct()
-        for part in ("maps", "stats")
-    }
-    for part in ("maps", "stats"):
-        name, schema, keys = TABLES[part]
-        rows = stage(keep_last(fresh[part].join(want[part], "match_id", "left_semi"), keys, keep_order=True), "run-" + part)
-        upsert(rows, tables[part], schema, keys)
-    name, schema, keys = TABLES["matches"]
-    upsert(stage(keep_last(new_headers, keys, keep_order=True), "run-matches"), tables["matches"], schema, keys)
+    src = landed_from(raw)
+    for part in PARTS:
+        if not exists(spark, tables[part]):
+            write_partitioned(spark.createDataFrame([], TABLES[part][1]), tables[part])
+    stored = {p: read_partitioned(spark, tables[p], TABLES[p][1]) for p in PARTS}
+    rows = {p: stage(keep_last(r, TABLES[p][2], keep_order=True), "run-" + p) for p, r in lacking(new_tables(src), stored).items()}
+    for part in ("maps", "stats", "matches"):
+        _, schema, keys = TABLES[part]
+        upsert(rows[part], tables[part], schema, keys)
     return {p: read_partitioned(spark, tables[p], TABLES[p][1]) for p in PARTS}
 
 
