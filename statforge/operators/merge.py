@@ -40,6 +40,13 @@ def seq_old(order: str = "_order") -> Column:
     )
 
 
+def seq_table() -> Column:
+    """Ordering struct of stored rows that have one row per key already: before all new ones."""
+    return F.struct(
+        F.lit(0).alias("tier"), F.lit("").alias("file"), F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b"),
+    )
+
+
 def seq_new(ts: str = "fetched_at", tie: str = "page_id") -> Column:
     """Ordering struct of new rows: tier 1 (new beats old), then fetch time and page id."""
     return F.struct(

@@ -123,6 +123,21 @@ def todo(match_results: DataFrame, other: DataFrame) -> DataFrame:
     return last.join(have, ["year", "match_id"], "left_anti").select("year", "match_id", "match_url")
 
 
+def part_todo(match_results: DataFrame, other: DataFrame) -> DataFrame:
+    """``todo`` with the series scores of the stored row that gives the link."""
+    need = todo(match_results, other)
+    rows = match_results.join(need, ["year", "match_id", "match_url"], "left_semi")
+    series = rows.groupBy("year", "match_id").agg(F.max_by(F.struct("score_team1", "score_team2"), F.col("_order")).alias("_s"))
+    return need.join(series, ["year", "match_id"]).select(*need.columns, "_s.*")
+
+
+def part_rows(extracted: DataFrame, need: DataFrame, part: str) -> DataFrame:
+    """Map or player rows of parsed match pages, for the years that the matches to do are stored under."""
+    if part == "maps":
+        return M.map_rows(extracted, need.select("match_id", "year", "score_team1", "score_team2"))
+    return M.player_rows(extracted.drop("year").join(need.select("match_id", "year"), "match_id"))
+
+
 def part_run(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     """Maps-only or stats-only rerun for stored matches that lack that part; returns the new rows.
 
@@ -130,19 +145,9 @@ def part_run(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     tables are not touched.
     """
     name, schema, keys = TABLES[part]
-    mr = read_stored(spark, data_dir, "match_results", ordered=True)
-    other = read_stored(spark, data_dir, name)
-    need = todo(mr, other)
+    need = part_todo(read_stored(spark, data_dir, "match_results", ordered=True), read_stored(spark, data_dir, name))
     src_pages = landed_pages(read_raw_pages(spark, table_path(data_dir, "raw_pages")))
-    extracted = M.extract_match_pages(src_pages, need)
-    if part == "maps":
-        series_rows = mr.join(need, ["year", "match_id", "match_url"], "left_semi")
-        series = series_rows.groupBy("year", "match_id").agg(
-            F.max_by(F.struct("score_team1", "score_team2"), F.col("_order")).alias("_s")
-        ).select("match_id", "year", "_s.score_team1", "_s.score_team2")
-        rows = M.map_rows(extracted, series)
-    else:
-        rows = M.player_rows(extracted.drop("year").join(need.select("match_id", "year"), "match_id"))
+    rows = part_rows(M.extract_match_pages(src_pages, need), need, part)
     rows = stage(keep_last(rows, keys, keep_order=True), "new-" + part)
     work = new_work_dir(spark, "part-run")
     path = import_stored(spark, data_dir, work, [part])[part]
