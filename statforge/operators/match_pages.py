@@ -87,6 +87,13 @@ def _named(h):
     return h["has_name"] & ~F.lower(h["name"]).isin("tba", "")
 
 
+def map_scores(extracted: DataFrame) -> DataFrame:
+    """(page_id, map_order, score_team1, score_team2) of every named map holder of each page."""
+    h = extracted.select("page_id", F.explode("holders").alias("h")).where(_named(F.col("h")))
+    one, two = _holder_scores(F.col("h"))
+    return h.select("page_id", F.col("h.pos").alias("map_order"), one.cast("int").alias("score_team1"), two.cast("int").alias("score_team2"))
+
+
 def map_rows(extracted: DataFrame, series: DataFrame) -> DataFrame:
     """Map rows: the series row (order 0, 'all', series scores) when the page has stats, then each named holder.
 

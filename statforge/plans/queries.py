@@ -24,10 +24,13 @@ from statforge.operators import match_pages as M
 from statforge.operators import ratings as RT
 from statforge.operators import tenure
 from statforge.operators import warehouse as W
+from statforge.operators.audit import audit
+from statforge.operators.corrections import corrections
 from statforge.operators.crawl_plan import crawl_plan
 from statforge.operators.inspect import challenge_rows, filter_links, page_profile, retry_list, sample_match_pages
 from statforge.operators.merge import union_relaxed
 from statforge.operators.progress import export_json
+from statforge.operators.strength import team_strength
 from statforge.plans import boards as BR
 from statforge.plans import dataset as DS
 from statforge.plans import results as R
@@ -347,6 +350,16 @@ def board_page_profile(spark: SparkSession, d: str) -> DataFrame:
     return page_profile(_landed(spark, d))
 
 
+def match_correction_log(spark: SparkSession, d: str) -> DataFrame:
+    """Every map score and player value that changed between consecutive fetches of a match page."""
+    return corrections(_landed(spark, d))
+
+
+def stored_match_audit(spark: SparkSession, d: str) -> DataFrame:
+    """Stored scores and player totals that contradict the other stored rows of their match."""
+    return audit(*_sources(spark, d).values())
+
+
 # ---- warehouse ----------------------------------------------------------------------------------
 
 def warehouse_load(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
@@ -462,6 +475,11 @@ def player_rating_model(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def team_strength_fit(spark: SparkSession, d: str) -> DataFrame:
+    """Team ratings from all loaded series results at once, independent of their order."""
+    return team_strength(_loaded(spark, d)["matches"])
+
+
 def elo_match_history(spark: SparkSession, d: str) -> DataFrame:
     """Per loaded match: both teams' Elo ratings before and after it, the expected score and upset flag."""
     return RT.elo_history(_loaded(spark, d)["matches"])
