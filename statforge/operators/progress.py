@@ -7,11 +7,12 @@ most one row per grid cell and status mark.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statforge.sources.files import write_file
+from statforge.sources.stored import exists
+
 
 def export_json(progress: DataFrame) -> DataFrame:
     """Per board: the distinct non-null keys as a JSON array sorted by code point, and their number."""
@@ -22,23 +23,17 @@ def export_json(progress: DataFrame) -> DataFrame:
 
 
 def write_json_files(exported: DataFrame, folder: str) -> None:
-    """Write each board's array as ``{folder}/{board}.json`` (one text file per board)."""
-    (exported.select("board", F.col("keys_json").alias("value")).repartition("board")
-     .write.mode("overwrite").partitionBy("board").text(folder))
+    """Write each board's array as the file ``{folder}/{board}.json``, from which the crawler and ``import_json`` read it."""
+    for row in exported.toLocalIterator():
+        write_file(exported.sparkSession, f"{folder}/{row['board']}.json", row["keys_json"])
 
 
 def import_json(spark: SparkSession, folder: str, boards: list[str]) -> DataFrame:
     """Read resume files ``{folder}/{board}.json`` into (board, combo_key) rows; a missing file gives none."""
-    out = None
+    out = spark.createDataFrame([], "board string, combo_key string")
     for board in boards:
-        path = os.path.join(folder, f"{board}.json")
-        if "://" not in folder and not os.path.exists(path):
-            continue
-        doc = spark.read.text(path, wholetext=True)
-        rows = doc.select(
-            F.lit(board).alias("board"), F.explode(F.from_json("value", "array<string>")).alias("combo_key")
-        )
-        out = rows if out is None else out.unionByName(rows)
-    if out is None:
-        out = spark.createDataFrame([], "board string, combo_key string")
+        path = f"{folder}/{board}.json"
+        if exists(spark, path):
+            keys = F.explode(F.from_json("value", "array<string>")).alias("combo_key")
+            out = out.unionByName(spark.read.text(path, wholetext=True).select(F.lit(board).alias("board"), keys))
     return out

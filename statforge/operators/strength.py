@@ -61,7 +61,7 @@ def newton_step(pairs: DataFrame, teams: DataFrame) -> tuple[DataFrame, float]:
     start = start.withColumn("way", F.col("left") / F.col("scale"))
     state, seen = measured(start, "strength-state", size=F.sum(F.col("left") * F.col("way")))
     size = first = seen["size"]
-    while size > 1e-8 * first:
+    while size > 1e-5 * first:
         pull = games.join(state.select(F.col("team").alias("other"), "way"), "other").groupBy("team").agg(F.sum(F.col("weight") * F.col("way")).alias("pull"))
         state, seen = measured(
             state.join(pull, "team").withColumn("bend", F.col("scale") * F.col("way") - F.col("pull")).drop("pull"), "strength-state",

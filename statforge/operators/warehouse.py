@@ -29,15 +29,16 @@ class Target:
     schema: object
     keys: list[str]
     required: list[str]
+    names: tuple[str, ...] = ()  #: columns that lookups search, besides those of the key
 
 
 MATCHES = Target("matches", "match_results", schemas.WH_MATCHES, ["match_id"],
-                 ["match_id", "date", "year", "month", "team1", "team2", "score_team1", "score_team2"])
+                 ["match_id", "date", "year", "month", "team1", "team2", "score_team1", "score_team2"], ("team1", "team2"))
 MAPS = Target("maps", "map_results", schemas.WH_MAPS, ["match_id", "map_order"],
               ["match_id", "map_order", "map_name", "score_team1", "score_team2"])
 PLAYER_STATS = Target("player_stats", "player_lines", schemas.WH_PLAYER_STATS,
                       ["match_id", "map_order", "team", "side", "player_name"],
-                      ["match_id", "map_order", "team", "side", "player_name"])
+                      ["match_id", "map_order", "team", "side", "player_name"], ("player_name",))
 TARGETS = [MATCHES, MAPS, PLAYER_STATS]
 
 LOAD_ORDER = "_load_order"
@@ -90,7 +91,7 @@ def insert_or_ignore(t: Target, source: DataFrame, folder: str, year: int | None
     staged = new_work_dir(spark, "insert-" + t.name)
     rows.write.mode("overwrite").parquet(staged)
     new = spark.read.schema(t.schema).parquet(staged)
-    clustered(new, t).write.mode("append").option("compression", "zstd").parquet(os.path.join(folder, t.name))
+    write_rows(new, t, folder, "append")
     return new
 
 
@@ -104,6 +105,18 @@ def clustered(rows: DataFrame, t: Target) -> DataFrame:
     return rows.repartitionByRange("match_id").sortWithinPartitions(*t.keys)
 
 
+#: Names that the Bloom filter of a row group is sized for.
+NAMES = 20_000
+
+
+def write_rows(rows: DataFrame, t: Target, folder: str, mode: str) -> None:
+    """Write rows of a target, clustered, with a Bloom filter of its names in each row group."""
+    out = clustered(rows, t).write.mode(mode).option("compression", "zstd")
+    for name in t.names:
+        out = out.option(f"parquet.bloom.filter.enabled#{name}", "true").option(f"parquet.bloom.filter.expected.ndv#{name}", str(NAMES))
+    out.parquet(os.path.join(folder, t.name))
+
+
 def load_all(
     sources: dict[str, DataFrame], folder: str, year: int | None = None, targets: list[Target] = TARGETS
 ) -> dict[str, DataFrame]:
@@ -136,7 +149,7 @@ def reset_load(sources: dict[str, DataFrame], folder: str, year: int | None = No
         first_rows(t, sources[t.source], year).write.mode("overwrite").parquet(os.path.join(fresh, t.name))
     for t in TARGETS:
         rows = spark.read.schema(t.schema).parquet(os.path.join(fresh, t.name))
-        clustered(rows, t).write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(folder, t.name))
+        write_rows(rows, t, folder, "overwrite")
     write_orphans(folder, spark)
     return folder
 

@@ -19,6 +19,7 @@ from statforge import schemas
 from statforge.operators import analytics as A
 from statforge.operators import boards as B
 from statforge.operators import completeness as C
+from statforge.operators import coverage
 from statforge.operators import listing as L
 from statforge.operators import match_pages as M
 from statforge.operators import ratings as RT
@@ -27,6 +28,7 @@ from statforge.operators import warehouse as W
 from statforge.operators.audit import audit
 from statforge.operators.corrections import corrections
 from statforge.operators.crawl_plan import crawl_plan
+from statforge.operators.history import history, top_names
 from statforge.operators.inspect import challenge_rows, filter_links, page_profile, retry_list, sample_match_pages
 from statforge.operators.merge import union_relaxed
 from statforge.operators.progress import export_json
@@ -42,6 +44,11 @@ from statforge.sources.stored import read_stored, table_path
 
 
 
+def _side_table(spark: SparkSession, out: str | None, name: str) -> str:
+    """Where a job's side table goes: into the caller's folder, or into one that is deleted with the session."""
+    return f"{out.rstrip('/')}/{name}" if out else new_work_dir(spark, name)
+
+
 def _raw(spark: SparkSession, d: str) -> DataFrame:
     return read_raw_pages(spark, table_path(d, "raw_pages"))
 
@@ -70,10 +77,10 @@ def _progress(spark: SparkSession, d: str) -> DataFrame:
 
 # ---- landed pages -------------------------------------------------------------------------------
 
-def landed_page_read(spark: SparkSession, d: str) -> DataFrame:
-    """One row per page fetch with status ok / failed / challenge / empty_results; non-ok pages quarantined."""
+def landed_page_read(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """One row per page fetch with status ok / failed / challenge / empty_results; non-ok pages quarantined (in ``out``)."""
     pages = stage(page_read(_raw(spark, d)), "landed-pages")
-    pages.where(F.col("status") != "ok").write.mode("overwrite").parquet(new_work_dir(spark, "page-quarantine"))
+    pages.where(F.col("status") != "ok").write.mode("overwrite").parquet(_side_table(spark, out, "page-quarantine"))
     return pages
 
 
@@ -96,10 +103,10 @@ def _listing(spark: SparkSession, d: str):
     return pages, ex, rows
 
 
-def listing_rows(spark: SparkSession, d: str) -> DataFrame:
-    """Listed matches of usable results pages; undated blocks go to a quarantine table."""
+def listing_rows(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Listed matches of usable results pages; undated blocks go to a quarantine table (in ``out``)."""
     _, ex, rows = _listing(spark, d)
-    L.listing_quarantine(ex).write.mode("overwrite").parquet(new_work_dir(spark, "listing-quarantine"))
+    L.listing_quarantine(ex).write.mode("overwrite").parquet(_side_table(spark, out, "listing-quarantine"))
     return rows
 
 
@@ -319,18 +326,18 @@ def missing_combos_top10(spark: SparkSession, d: str) -> DataFrame:
     return C.missing_top(spark, _progress(spark, d), C.BOARDS, 10)
 
 
-def completeness_json(spark: SparkSession, d: str) -> DataFrame:
-    """Completeness documents, also written as JSON text files (one document per line)."""
+def completeness_json(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Completeness documents, also written as JSON text files, one document per line (in ``out``)."""
     docs = stage(C.report_docs(spark, _progress(spark, d), _boards(spark, d)), "completeness-docs")
-    docs.select("doc").write.mode("overwrite").text(new_work_dir(spark, "completeness-json"))
+    docs.select("doc").write.mode("overwrite").text(_side_table(spark, out, "completeness-json"))
     return docs
 
 
-def completeness_text(spark: SparkSession, d: str) -> DataFrame:
-    """The completeness report as padded text lines, also written as one text file."""
+def completeness_text(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """The completeness report as padded text lines, also written as one text file (in ``out``)."""
     lines = stage(C.report_lines(spark, _progress(spark, d), _boards(spark, d)), "completeness-lines")
     lines.orderBy("board", "line_no").select("line").coalesce(1).write.mode("overwrite").text(
-        new_work_dir(spark, "completeness-text")
+        _side_table(spark, out, "completeness-text")
     )
     return lines
 
@@ -360,6 +367,11 @@ def stored_match_audit(spark: SparkSession, d: str) -> DataFrame:
     return audit(*_sources(spark, d).values())
 
 
+def selector_coverage(spark: SparkSession, d: str) -> DataFrame:
+    """Per day, how many pages still have each element that the page readers need."""
+    return coverage.selector_coverage(_landed(spark, d))
+
+
 # ---- warehouse ----------------------------------------------------------------------------------
 
 def warehouse_load(spark: SparkSession, d: str, year: int | None = None) -> DataFrame:
@@ -401,10 +413,22 @@ def orphan_rows(spark: SparkSession, d: str) -> DataFrame:
     return W.orphans(_loaded(spark, d))
 
 
-def constraint_rejects(spark: SparkSession, d: str) -> DataFrame:
-    """Source rows a warehouse load leaves out, each with its reason (a null or a repeated key)."""
-    out = stage(W.rejects(_sources(spark, d)), "rejects")
-    return out
+def constraint_rejects(spark: SparkSession, d: str, out: str | None = None) -> DataFrame:
+    """Source rows a warehouse load leaves out, each with its reason (a null or a repeated key); also written to ``out``."""
+    rejects = W.rejects(_sources(spark, d))
+    path = _side_table(spark, out, "rejects")
+    rejects.write.mode("overwrite").parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
+
+
+def history_by_name(spark: SparkSession, d: str, players: list[str] | None = None, teams: list[str] | None = None) -> DataFrame:
+    """All matches of given players and teams in the warehouse; without names, of those that lead a leaderboard."""
+    folder = new_work_dir(spark, "warehouse")
+    W.load_all(_sources(spark, d), folder, None, [W.MATCHES, W.PLAYER_STATS])
+    boards = _boards(spark, d)
+    players = top_names(boards["player"], "player_name") if players is None else players
+    teams = top_names(boards["team"], "team_name") if teams is None else teams
+    return history(W.read_target(spark, folder, W.MATCHES), W.read_target(spark, folder, W.PLAYER_STATS), players, teams)
 
 
 def match_facts(spark: SparkSession, d: str, years: tuple[int, int] | None = None) -> DataFrame:

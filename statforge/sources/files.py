@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 from statforge.config import SITE
 
 
+def write_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, in whatever store its path names; one that is there is replaced."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target, True)
+    try:
+        file.write(bytearray(text.encode()))
+    finally:
+        file.close()
+
+
 def read_saved_pages(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file named digits + '.html': match_id from the name, html = the whole file, unchanged.
 

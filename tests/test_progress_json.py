@@ -22,9 +22,7 @@ def test_export_import_round_trip(spark):
     assert team == sorted({"2020|all|all|both", "all|Majors|de_nuke|CS2", "all|majors|de_nuke|CS2 "})
     assert exported["team"].n_keys == 3 and json.loads(exported["player"].keys_json) == ["2021|all|all|both|All"]
     folder = new_work_dir(spark, "t-progress")
-    for board, r in exported.items():
-        with open(f"{folder}/{board}.json", "w", encoding="utf-8") as fh:
-            fh.write(r.keys_json)
+    write_json_files(export_json(progress), folder)
     back = sorted((r.board, r.combo_key) for r in import_json(spark, folder, ["team", "player", "absent"]).collect())
     assert back == sorted([("team", k) for k in team] + [("player", "2021|all|all|both|All")])
 
@@ -34,5 +32,5 @@ def test_write_json_files_one_document_per_board(spark):
                                      "combo_key string, board string, status string, marked_at timestamp")
     folder = new_work_dir(spark, "t-progress-files")
     write_json_files(export_json(progress), folder)
-    docs = spark.read.text(f"{folder}/board=team").collect()
-    assert [json.loads(r.value) for r in docs] == [["a", "b"]]
+    with open(f"{folder}/team.json", encoding="utf-8") as fh:
+        assert json.load(fh) == ["a", "b"]
