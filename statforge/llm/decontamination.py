@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statforge.llm.tables import UPPER, hex_digest, text_key
+from statforge.llm.tables import UPPER, hex_digest, text_key, unused
+from statforge.plans.staging import stage
 
 WINDOW = 10
 #: Windows in one broadcast set: about 200 MB at ten words each.
@@ -111,8 +112,10 @@ def contamination(documents: DataFrame, benchmark: DataFrame, slice_rows: int =
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, with their columns as they are."""
-    hit = contamination(documents, benchmark).where("n_hit > 0").select(F.col("key").alias("hit_key")).distinct()
-    return documents.join(hit, text_key(F.col("text")) == F.col("hit_key"), "left_anti")
+    key = unused(documents, "hit_key")
+    hit = contamination(documents, benchmark).where("n_hit > 0").select(F.col("key").alias(key)).distinct()
+    # Staged, so that its size is known: few keys are sent to the texts, not the texts to them.
+    return documents.join(stage(hit, "contaminated"), text_key(documents["text"]) == F.col(key), "left_anti")
 
 
 def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -121,9 +124,10 @@ def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     A passage goes from its first to its last shared word; what stood around it
     stays. Documents without hits keep their text to the letter.
     """
+    key, hits = unused(documents, "hit_key"), unused(documents, "hits")
     hit = (
         contamination(documents, benchmark).where("n_hit > 0")
-        .groupBy(F.col("key").alias("hit_key")).agg(F.first("hits").alias("hits"))
+        .groupBy(F.col("key").alias(key)).agg(F.first("hits").alias(hits))
     )
     gap = F.regexp_extract_all("text", F.lit(BETWEEN), F.lit(0))
     found = F.array_remove(F.split("text", BETWEEN), "")
@@ -131,7 +135,7 @@ def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     lead = F.when(F.regexp_like("text", F.lit("^" + BETWEEN)), 1).otherwise(0)
     after = lambda i: F.coalesce(F.get(gap, i + lead), F.lit(""))
     n = F.size(found)
-    inside = lambda i: F.exists("hits", lambda h: (h["at"] <= i) & (i < h["at"] + h["size"]))
+    inside = lambda i: F.exists(hits, lambda h: (h["at"] <= i) & (i < h["at"] + h["size"]))
     pieces = F.transform(
         F.sequence(F.lit(0), n - 1),
         lambda i: F.when(~inside(i), F.concat(F.get(found, i), after(i)))
@@ -139,8 +143,8 @@ def without_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         .otherwise(after(i)),
     )
     cut = F.concat(F.when(lead == 1, F.get(gap, F.lit(0))).otherwise(""), F.array_join(pieces, ""))
-    return documents.join(hit, text_key(F.col("text")) == F.col("hit_key"), "left").select(
-        *[(F.when(F.col("hits").isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else documents[c]) for c in documents.columns]
+    return documents.join(hit, text_key(F.col("text")) == F.col(key), "left").select(
+        *[(F.when(F.col(hits).isNull(), F.col("text")).otherwise(cut).alias("text") if c == "text" else documents[c]) for c in documents.columns]
     )
 
 

@@ -23,13 +23,16 @@ from statforge.llm.tables import map_texts
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>""", re.S)
 #: Elements whose content is no text of the page.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "math", "iframe", "object", "textarea", "select", "canvas", "audio", "video"}
+SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "annotation", "annotation-xml", "iframe", "object", "textarea", "select", "canvas", "audio", "video"}
 RAW = {"script", "style", "textarea", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label", "mark", "q",
     "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "img", "br", "ruby", "rt", "rp",
 }
+#: Formulas are part of their line; their annotations hold the source once more and aren't shown.
+INLINE |= {"math", "semantics", "annotation", "annotation-xml", "mi", "mn", "mo", "ms", "mtext", "mspace", "mrow", "mfrac", "msqrt", "mroot", "msup",
+           "msub", "msubsup", "munder", "mover", "munderover", "mstyle", "mpadded", "mphantom", "merror", "mfenced", "menclose", "mtable", "mtr", "mtd"}
 #: Opening one of these ends an open paragraph; opening the same item again ends the one before.
 ITEMS = {"li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -154,8 +157,11 @@ def blocks(html: str) -> list[Block]:
             continue
         _, parent, article, off, silent = stack[-1]
         names = " ".join(filter(None, (x for g in NAMED.findall(m[3]) for x in g))) if "=" in m[3] else ""
+        own_header = name == "header" and article  # the heading of an article, unlike that of a page
+        if own_header:
+            names = re.sub("header", "", names, flags=re.I)
         elements.append(Element(parent, name in ARTICLE, name not in ("html", "body") and bool(NAMES.search(names))))
-        off = off or name in BOILERPLATE
+        off = off or name in BOILERPLATE and not own_header
         silent = silent or name in SILENT or bool(m[3]) and bool(HIDDEN.search(m[3]))
         stack.append((name, len(elements) - 1, article or name in ARTICLE, off, silent))
         if name in RAW:

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statforge.llm.tables import map_texts
+from statforge.llm.tables import map_texts, unused
 from statforge.plans.staging import stage
 
 SHINGLE = 3
@@ -191,13 +191,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = SHINGLE, max_bits
 
 def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, one row each, with their columns as they are."""
-    kept = near_duplicate_groups(documents, shingle, max_bits).where("keep").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_hash").alias("kept_hash")
-    ).distinct()
+    ids, hashes, own_hash = (unused(documents, c) for c in ("kept_id", "kept_hash", "own_text_hash"))
+    groups = near_duplicate_groups(documents, shingle, max_bits)
+    kept = groups.where("keep").select(F.col("doc_id").alias(ids), F.col("text_hash").alias(hashes)).distinct()
     own = F.xxhash64(F.coalesce("text", F.lit("")))
-    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (own == F.col("kept_hash"))
-    left = documents.join(kept, same, "left_semi").withColumn("own_text_hash", own)
-    return left.dropDuplicates(["doc_id", "own_text_hash"]).drop("own_text_hash")
+    same = F.col("doc_id").eqNullSafe(F.col(ids)) & (own == F.col(hashes))
+    left = documents.join(kept, same, "left_semi").withColumn(own_hash, own)
+    return left.dropDuplicates(["doc_id", own_hash]).drop(own_hash)
 
 
 def near_duplicate_report(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:

@@ -50,7 +50,8 @@ def map_texts(
     task and returns the function that turns a batch of texts into the columns.
     """
     ship_package(documents.sparkSession)
-    own = documents.select(*keep, documents["text"].alias("_text"))
+    text = unused(documents, "text_to_map")
+    own = documents.select(*keep, documents["text"].alias(text))
     schema = StructType([documents.schema[c] for c in keep])
     for name, (kind, _) in new.items():
         schema = schema.add(StructType.fromDDL(f"{name} {kind}")[0])
@@ -58,7 +59,7 @@ def map_texts(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in batches:
-            made = work(batch.column("_text").to_pylist())
+            made = work(batch.column(text).to_pylist())
             columns = [batch.column(c) for c in keep] + [pa.array(made[c], kind) for c, (_, kind) in new.items()]
             yield pa.RecordBatch.from_arrays(columns, [*keep, *new])
 

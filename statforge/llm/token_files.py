@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from statforge.llm.byte_pairs import REMEMBER, pieces, share_file
+from statforge.llm.byte_pairs import REMEMBER, share_file
 from statforge.session import ship_package
 
 BLOCK = 4096
@@ -32,6 +32,8 @@ FIT = 0.95
 #: A segment ends with the document that brings it to this many ids.
 SEGMENT = 1 << 18
 END = 1
+#: Text for each file; a small table has as many files as a shuffle has parts.
+PART_BYTES = 128 << 20
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -58,6 +60,47 @@ def unpack_block(data: bytes, at: int = 0) -> np.ndarray:
     return rest + np.uint32(low)
 
 
+#: White space beyond ASCII, as code points.
+WIDE_SPACE = [c for c in range(0x80, 0x3001) if chr(c).isspace()]
+ASCII_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
+LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+
+
+def cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """What stands between white space in all texts, and how many of these pieces each text has.
+
+    A full stop or comma after a plain word is a piece of its own, as the
+    vocabulary's rules cut it anyway. This works on the bytes of the whole
+    batch at once.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    space = ASCII_SPACE[data]
+    two = np.flatnonzero(data[:-1] == 0xC2)
+    two = two[np.isin(data[two + 1], [c for c in WIDE_SPACE if c < 0xC0])]
+    three = np.flatnonzero((data[:-2] >= 0xE1) & (data[:-2] <= 0xE3))
+    code = (data[three] & 15).astype(int) << 12 | (data[three + 1] & 63).astype(int) << 6 | data[three + 2] & 63
+    three = three[np.isin(code, WIDE_SPACE)]
+    space[np.concatenate([two, two + 1, three, three + 1, three + 2])] = True
+
+    before = np.concatenate([[0], np.cumsum(~space)])  # bytes of pieces before each byte
+    kept, first = data[~space], np.zeros(before[-1] + 1, bool)
+    after_space = ~space[1:] & space[:-1]
+    first[before[1:-1][after_space]] = True
+    first[before[ends]] = True
+    first[0] = first[-1] = True
+    starts = np.flatnonzero(first)
+    others = np.concatenate([[0], np.cumsum(~LETTER[kept])])
+    last = starts[1:] - 1
+    stop = (others[starts[1:]] - others[starts[:-1]] == 1) & (last > starts[:-1]) & np.isin(kept[last], [44, 46])
+    first[last[stop]] = True
+    starts = np.flatnonzero(first)
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(kept))
+    return pieces.dictionary_encode(), np.diff(np.searchsorted(starts, before[ends]))
+
+
 class Encoder:
     """The tokenizers library, called once for each different piece between white space that a task sees."""
 
@@ -67,26 +110,23 @@ class Encoder:
         self.tokenizer.no_padding()
         self.seen: dict[str, bytes] = {}
 
-    @staticmethod
-    def split(own: list[str]) -> list[str]:
-        """The same pieces with a full stop or comma after a plain word apart, as the vocabulary's rules cut it anyway."""
-        out = []
-        for p in own:
-            if p[-1] in ".," and p[:-1].isalpha() and p.isascii():
-                out += (p[:-1], p[-1])
-            else:
-                out.append(p)
-        return out
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        parts = [self.split(pieces(t or "")) for t in texts]
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        coded, counts = cut(texts)
+        words, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.seen) > 2 * REMEMBER:
             self.seen = {}
         seen = self.seen
-        new = list({p for own in parts for p in own if p not in seen})
+        new = [p for p in words if p not in seen]
         for piece, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             seen[piece] = np.array(e.ids, "<u4").tobytes()
-        return [b"".join([seen[p] for p in own]) for own in parts]
+        own = [seen[p] for p in words]
+        known = np.frombuffer(b"".join(own), "<u4")
+        sizes = np.array([len(i) // 4 for i in own], np.int64)
+        at, size = (np.cumsum(sizes) - sizes)[index], sizes[index]
+        done = np.concatenate([[0], np.cumsum(size)])
+        ids = known[np.arange(done[-1]) + np.repeat(at - done[:-1], size)]
+        ends = done[np.cumsum(counts)]
+        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
 
 
 @lru_cache(1)
@@ -103,35 +143,38 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> N
     spark = documents.sparkSession
     ship_package(spark)
     name, kind = share_file(spark, tokenizer_path), documents.schema["doc_id"].dataType.simpleString()
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = documents.select("doc_id", "text").repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+    texts = documents.select("doc_id", "text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+    placed = texts.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, shard, start = encoder_of(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
-        docs, ids, held, types = [], [], 0, None
-        end = np.array([END], "<u4").tobytes()
+        docs, ids, lengths, held, types = [], [], [], 0, None
+        end = np.array([END], "<u4")
 
         def segment() -> pa.RecordBatch:
-            flat = np.frombuffer(b"".join(ids), "<u4")
+            flat = np.concatenate(ids)
             blocks = [pack_block(flat[k : k + BLOCK]) for k in range(0, len(flat), BLOCK)]
             starts = np.cumsum([0, *map(len, blocks[:-1])])
             row = {
                 "shard": pa.array([shard], pa.int32()), "start": pa.array([start], pa.int64()), "n_ids": pa.array([len(flat)], pa.int64()),
-                "doc_ids": pa.array([docs], pa.list_(types)), "lengths": pa.array([[len(i) // 4 for i in ids]], pa.list_(pa.int64())),
+                "doc_ids": pa.array([docs], pa.list_(types)), "lengths": pa.array([lengths], pa.list_(pa.int64())),
                 "block_starts": pa.array([starts], pa.list_(pa.int64())), "payload": pa.array([b"".join(blocks)], pa.binary()),
             }
             return pa.RecordBatch.from_pydict(row)
 
         for batch in batches:
             types = batch.column("doc_id").type
-            for doc, own in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist()), strict=True):
+            for doc, own in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 docs.append(doc)
-                ids.append(own + end)
-                held += len(own) // 4 + 1
+                ids += (own, end)
+                lengths.append(len(own) + 1)
+                held += len(own) + 1
                 if held >= SEGMENT:
                     made = segment()
                     start += made.column("n_ids")[0].as_py()
-                    docs, ids, held = [], [], 0
+                    docs, ids, lengths, held = [], [], [], 0
                     yield made
         if docs:
             yield segment()

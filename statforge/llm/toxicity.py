@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statforge.llm.tables import map_texts
+from statforge.llm.tables import map_texts, unused
 
 SAMPLE = 5_000
 TOXIC_FROM = 0.3
@@ -152,7 +152,7 @@ def _telling(docs: list[list[str]], toxic: np.ndarray) -> set[str]:
 def train(texts: list[str | None], labels: list[int], rounds: int = 80) -> Field:
     """Fit the field on labelled documents; with one class only, every score is that class's rate."""
     toxic = np.array(labels, bool)
-    docs = [[*map(intern, WORD.findall((t or "").lower()))] for t in texts]  # repeated words are kept once
+    docs = [[*map(intern, WORD.findall(lower(t or "")))] for t in texts]  # repeated words are kept once
     blank = Field({}, -8.0, np.zeros((2, 2)), np.array([-4.0 if not toxic.any() else 4.0, 0, 0]))
     if toxic.all() or not toxic.any():
         return blank
@@ -235,8 +235,16 @@ def fit_labels(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
-def score_documents(documents: DataFrame, field: Field, keep: list[str] | None = None, span_from: float = 0.5) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``toxic_spans`` ([start, end) of each toxic word, in code points) to documents.
+def lower(text: str) -> str:
+    """The text in lower case, letter by letter, so that words stay where they are: a letter that becomes two is kept."""
+    made = text.lower()
+    return made if len(made) == len(text) else "".join([x if len(x := c.lower()) == 1 else c for c in text])
+
+
+def score_documents(
+    documents: DataFrame, field: Field, keep: list[str] | None = None, span_from: float = 0.5, score_name: str = "score", spans_name: str = "toxic_spans"
+) -> DataFrame:
+    """Add a score (0 to 1) and spans ([start, end) of each toxic word, in code points) to documents.
 
     keep: the columns to return beside them (all, if not given). A null text
     scores as an empty one. Columns of the new names are replaced.
@@ -247,20 +255,20 @@ def score_documents(documents: DataFrame, field: Field, keep: list[str] | None =
         field, seen = shared.value, {}
 
         def score(texts: list[str | None]) -> dict[str, list]:
-            docs = [WORD.findall((t or "").lower()) for t in texts]
+            docs = [WORD.findall(lower(t or "")) for t in texts]
             p, lengths = _score_words(docs, field, seen)
             scores = 1 / (1 + np.exp(-np.clip(_evidence(p, lengths) @ field.fit, -30, 30)))
             at, spans = 0, []
             for text, n in zip(texts, lengths, strict=True):
                 hits = set(np.flatnonzero(p[at : at + n] > span_from).tolist())
-                found = enumerate(WORD.finditer(text.lower())) if hits else ()
+                found = enumerate(WORD.finditer(lower(text))) if hits else ()
                 spans.append([{"start": m.start(), "end": m.end()} for k, m in found if k in hits])
                 at += n
-            return {"score": scores, "toxic_spans": spans}
+            return {score_name: scores, spans_name: spans}
 
         return score
 
-    new = {"score": ("double", pa.float64()), "toxic_spans": ("array<struct<start:int,end:int>>", SPANS)}
+    new = {score_name: ("double", pa.float64()), spans_name: ("array<struct<start:int,end:int>>", SPANS)}
     return map_texts(documents, [c for c in keep or documents.columns if c not in new], new, start)
 
 
@@ -281,5 +289,6 @@ def toxicity_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def accepted(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below ``TOXIC_FROM``, with their columns as they are."""
-    scored = score_documents(documents, fit_labels(documents, trainable(labels)))
-    return scored.where(F.col("score") < TOXIC_FROM).select(*documents.columns)
+    score, spans = unused(documents, "score"), unused(documents, "toxic_spans")
+    scored = score_documents(documents, fit_labels(documents, trainable(labels)), score_name=score, spans_name=spans)
+    return scored.where(F.col(score) < TOXIC_FROM).select(*documents.columns)

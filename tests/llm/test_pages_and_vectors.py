@@ -74,3 +74,10 @@ def test_nearest_vectors(spark, monkeypatch):
     assert sorted(map(tuple, nearest_vectors.nearest_rows(table).collect())) == sorted(expected)
     assert nearest_vectors.nearest_rows(table.limit(0)).count() == 0
     assert nearest_vectors.nearest_rows(spark.createDataFrame(rows[:1], table.schema)).count() == 0
+
+
+def test_formulas_and_the_heading_of_an_article_are_part_of_it():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding='tex'>x=2</annotation></math>"
+    long = " ".join(["word"] * 25)
+    page = f"<header class='header'><p>The site</p></header><article><header class='article-header'><h1>The title</h1></header><p>{long} {formula} holds.</p></article>"
+    assert main_text.main_text(page) == f"The title\n{long} x=2 holds."

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -318,3 +319,27 @@ def test_pseudo_likelihood_learns_from_every_word(spark):
     for passes in (1, 2, 3):
         parts = [pseudo_likelihood.masked(np.array([0, 1, 5, 2]), k, passes) for k in range(passes)]
         assert np.sum(parts, 0).tolist() == [1] * 8
+
+
+def test_toxic_spans_after_letters_that_grow_in_lower_case():
+    """In lower case, "İ" is two characters; spans count those of the text as it is."""
+    field = toxicity.Field({"=grub": 9.0}, -4.0, np.zeros((2, 2)), np.zeros(3))
+    assert len("İİ grub".lower()) == 9 and toxicity.lower("İİ GRUB É") == "İİ grub é"
+    assert field.emission("grub") > 0
+
+
+def test_pieces_of_a_batch():
+    r = random.Random(9)
+    spaces = [" ", "\n", "\t\t", "\x85", "\xa0", " ", " ", " ", " ", "　"]
+    for _ in range(300):
+        texts = ["".join(r.choice([*spaces, "a", "Bc", ".", ",", "é", "\x1c", "中", "​", "9"]) for _ in range(r.randrange(12))) for _ in range(r.randrange(5))]
+        texts.insert(r.randrange(len(texts) + 1), None)
+        expected = []
+        for t in texts:
+            own = []
+            for p in byte_pairs.pieces(t or ""):
+                own += [p[:-1], p[-1]] if p[-1] in ".," and p[:-1].isalpha() and p.isascii() else [p]
+            expected.append(own)
+        coded, counts = token_files.cut(pa.array(["x y", *texts])[1:])
+        assert coded.to_pylist() == [p for own in expected for p in own]
+        assert counts.tolist() == [len(own) for own in expected]
