@@ -13,6 +13,7 @@ can be in any store, and a task that is run again replaces what it left.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +35,10 @@ SEGMENT = 1 << 18
 END = 1
 #: Text for each file; a small table has as many files as a shuffle has parts.
 PART_BYTES = 128 << 20
+#: Text that is encoded at once.
+BATCH_BYTES = 4 << 20
+#: Words that the library encodes at once.
+LINE = 50
 
 
 def pack_block(ids: np.ndarray) -> bytes:
@@ -63,15 +68,24 @@ def unpack_block(data: bytes, at: int = 0) -> np.ndarray:
 #: White space beyond ASCII, as code points.
 WIDE_SPACE = [c for c in range(0x80, 0x3001) if chr(c).isspace()]
 ASCII_SPACE = np.isin(np.arange(256), [*range(9, 14), 32])
-LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+SMALL = np.array([ord(chr(b).lower()) if b < 128 else b for b in range(256)], np.uint8)
+#: Kinds of bytes: parts of unusual characters, letters, digits, apostrophes and other signs.
+UNUSUAL, LETTER, DIGIT, APOSTROPHE, SIGN = range(5)
+KIND = np.array([
+    UNUSUAL if b > 127 else LETTER if chr(b).isalpha() else DIGIT if chr(b).isdigit() else APOSTROPHE if b == 39 else SIGN for b in range(256)
+], np.uint8)
+#: By the kinds before and after: whether the vocabulary's rules always cut there. They may join an apostrophe with what follows.
+APART = np.zeros((5, 5), bool)
+APART[LETTER, [DIGIT, APOSTROPHE, SIGN]] = APART[DIGIT, [LETTER, DIGIT, APOSTROPHE, SIGN]] = True
+APART[SIGN, [LETTER, DIGIT]] = APART[APOSTROPHE, DIGIT] = True
 
 
 def cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """What stands between white space in all texts, and how many of these pieces each text has.
+    """The pieces of all texts, in lower case, and how many each text has.
 
-    A full stop or comma after a plain word is a piece of its own, as the
-    vocabulary's rules cut it anyway. This works on the bytes of the whole
-    batch at once.
+    Texts are cut at white space, and where the vocabulary's rules would cut
+    them anyway; so there are few different pieces. What may hold a special
+    token stays whole and as it is. This works on the bytes of all texts at once.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -85,48 +99,101 @@ def cut(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     three = three[np.isin(code, WIDE_SPACE)]
     space[np.concatenate([two, two + 1, three, three + 1, three + 2])] = True
 
-    before = np.concatenate([[0], np.cumsum(~space)])  # bytes of pieces before each byte
+    before = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(~space, out=before[1:])  # bytes of pieces before each byte
     kept, first = data[~space], np.zeros(before[-1] + 1, bool)
-    after_space = ~space[1:] & space[:-1]
-    first[before[1:-1][after_space]] = True
+    first[before[1:-1][~space[1:] & space[:-1]]] = True
     first[before[ends]] = True
     first[0] = first[-1] = True
+    special = np.flatnonzero((kept[:-1] == 60) & (kept[1:] == 124))  # <|
+    whole = np.flatnonzero(first) if len(special) else first
+
+    kind = KIND[kept]
+    latin = np.flatnonzero(kept[:-1] == 0xC3)
+    latin = latin[~np.isin(kept[latin + 1], [0x97, 0xB7])]  # the signs for times and divided by
+    kind[latin] = kind[latin + 1] = LETTER
+    first[1:-1] |= APART[kind[:-1], kind[1:]]
+    small = SMALL[kept]
+    for k in np.unique(np.searchsorted(whole, special, "right")) if len(special) else ():
+        a, b = whole[k - 1], whole[k]
+        first[a + 1 : b] = False
+        small[a:b] = kept[a:b]
     starts = np.flatnonzero(first)
-    others = np.concatenate([[0], np.cumsum(~LETTER[kept])])
-    last = starts[1:] - 1
-    stop = (others[starts[1:]] - others[starts[:-1]] == 1) & (last > starts[:-1]) & np.isin(kept[last], [44, 46])
-    first[last[stop]] = True
-    starts = np.flatnonzero(first)
-    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(kept))
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(small))
     return pieces.dictionary_encode(), np.diff(np.searchsorted(starts, before[ends]))
 
 
 class Encoder:
-    """The tokenizers library, called once for each different piece between white space that a task sees."""
+    """The tokenizers library, called once for each different piece that a task sees."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.seen: dict[str, bytes] = {}
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        #: By id, whether it ends a word.
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        #: Number of each known piece; by number, where its ids start in ``ids``; the last entry is their end.
+        self.known: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def look_up(self, pieces: list[str]) -> tuple[list[np.ndarray], list[int]]:
+        """The ids of all pieces, and how many each has."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [np.array(ids, np.uint32) for ids in found], [len(ids) for ids in found]
+
+    def learn(self, new: list[str]) -> None:
+        """Encode new pieces. Words go in lines of ``LINE``, if each has one end there, as that takes half the time."""
+        words, ids, sizes = [p for p in new if p.isalpha()], [], []
+        lines = [words[k : k + LINE] for k in range(0, len(words), LINE)]
+        for line, e in zip(lines, self.tokenizer.encode_batch_fast([" ".join(w) for w in lines], add_special_tokens=False), strict=True):
+            own = np.array(e.ids, np.uint32)
+            ends = np.flatnonzero(self.ends[own]) + 1
+            if len(ends) == len(line):
+                ids.append(own)
+                sizes += np.diff(ends, prepend=0).tolist()
+            else:
+                some, lengths = self.look_up(line)
+                ids += some
+                sizes += lengths
+        others = [p for p in new if not p.isalpha()]
+        some, lengths = self.look_up(others)
+        first = len(self.known)
+        self.known.update(zip(words + others, range(first, first + len(new)), strict=True))
+        self.ids = np.concatenate([self.ids, *ids, *some])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.array(sizes + lengths, np.int64))])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         coded, counts = cut(texts)
-        words, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.seen) > 2 * REMEMBER:
-            self.seen = {}
-        seen = self.seen
-        new = [p for p in words if p not in seen]
-        for piece, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            seen[piece] = np.array(e.ids, "<u4").tobytes()
-        own = [seen[p] for p in words]
-        known = np.frombuffer(b"".join(own), "<u4")
-        sizes = np.array([len(i) // 4 for i in own], np.int64)
-        at, size = (np.cumsum(sizes) - sizes)[index], sizes[index]
+        pieces = coded.dictionary.to_pylist()
+        if len(self.known) > 2 * REMEMBER:
+            self.forget()
+        if new := [p for p in pieces if p not in self.known]:
+            self.learn(new)
+        number = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[coded.indices.to_numpy()]
+        at = self.starts[number]
+        size = self.starts[number + 1] - at
         done = np.concatenate([[0], np.cumsum(size)])
-        ids = known[np.arange(done[-1]) + np.repeat(at - done[:-1], size)]
-        ends = done[np.cumsum(counts)]
-        return [ids[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
+        ids = self.ids[np.arange(done[-1]) + np.repeat(at - done[:-1], size)]
+        ends = done[np.cumsum(counts)].tolist()
+        return [ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+
+
+def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``BATCH_BYTES`` or a little more, as larger ones have fewer different pieces for their size."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.nbytes for b in held) >= BATCH_BYTES:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held = []
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 @lru_cache(1)
@@ -164,7 +231,7 @@ def write_token_files(documents: DataFrame, tokenizer_path: str, path: str) -> N
             }
             return pa.RecordBatch.from_pydict(row)
 
-        for batch in batches:
+        for batch in joined(batches):
             types = batch.column("doc_id").type
             for doc, own in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 docs.append(doc)

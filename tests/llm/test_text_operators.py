@@ -328,18 +328,15 @@ def test_toxic_spans_after_letters_that_grow_in_lower_case():
     assert field.emission("grub") > 0
 
 
-def test_pieces_of_a_batch():
-    r = random.Random(9)
-    spaces = [" ", "\n", "\t\t", "\x85", "\xa0", " ", " ", " ", " ", "　"]
-    for _ in range(300):
-        texts = ["".join(r.choice([*spaces, "a", "Bc", ".", ",", "é", "\x1c", "中", "​", "9"]) for _ in range(r.randrange(12))) for _ in range(r.randrange(5))]
+def test_pieces_of_a_batch(tokenizer_path):
+    """Pieces encode to what their text does, with any characters between white space of all kinds."""
+    library, own, r = Tokenizer.from_file(tokenizer_path), token_files.Encoder(tokenizer_path), random.Random(9)
+    some = [*" \n\t\x85\xa0\u1680\u2003\u2028\u3000", "\x1c", "\u200b", *"aBcS.,!'’-=<>|\"0123éÉÿ×÷µß中İΣ½", "\u0301", "\u0338", "'s", "'LL", "n't", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+    for _ in range(1500):
+        texts = ["".join(r.choice(some) for _ in range(r.randrange(14))) for _ in range(r.randrange(6))]
         texts.insert(r.randrange(len(texts) + 1), None)
-        expected = []
-        for t in texts:
-            own = []
-            for p in byte_pairs.pieces(t or ""):
-                own += [p[:-1], p[-1]] if p[-1] in ".," and p[:-1].isalpha() and p.isascii() else [p]
-            expected.append(own)
         coded, counts = token_files.cut(pa.array(["x y", *texts])[1:])
-        assert coded.to_pylist() == [p for own in expected for p in own]
-        assert counts.tolist() == [len(own) for own in expected]
+        assert counts.sum() == len(coded) and len(counts) == len(texts)
+        got = [ids.tolist() for ids in own.encode(pa.array(["x y", *texts])[1:])]
+        assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [*token_files.joined(iter([]))] == []
