@@ -19,7 +19,7 @@ from statforge import schemas
 from statforge.operators import analytics as A
 from statforge.operators import boards as B
 from statforge.operators import completeness as C
-from statforge.operators import coverage
+from statforge.operators import coverage, features
 from statforge.operators import listing as L
 from statforge.operators import match_pages as M
 from statforge.operators import ratings as RT
@@ -30,7 +30,7 @@ from statforge.operators.corrections import corrections
 from statforge.operators.crawl_plan import crawl_plan
 from statforge.operators.history import history, top_names
 from statforge.operators.inspect import challenge_rows, filter_links, page_profile, retry_list, sample_match_pages
-from statforge.operators.merge import union_relaxed
+from statforge.operators.merge import keep_first, union_relaxed
 from statforge.operators.progress import export_json
 from statforge.operators.strength import team_strength
 from statforge.plans import boards as BR
@@ -499,6 +499,13 @@ def player_rating_model(spark: SparkSession, d: str) -> DataFrame:
     )
 
 
+def match_features(spark: SparkSession, d: str) -> DataFrame:
+    """Training table for match forecasts: each result beside what was known of both teams on earlier days."""
+    sources = _sources(spark, d)
+    with_lineups = keep_first(W.candidates(W.MATCHES, sources["match_results"]), W.MATCHES.keys, W.LOAD_ORDER)
+    return features.match_features(with_lineups, W.first_rows(W.PLAYER_STATS, sources["player_lines"]))
+
+
 def team_strength_fit(spark: SparkSession, d: str) -> DataFrame:
     """Team ratings from all loaded series results at once, independent of their order."""
     return team_strength(_loaded(spark, d)["matches"])
