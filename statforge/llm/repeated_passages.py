@@ -31,6 +31,8 @@ GRAM = 16
 #: Any fifty words hold this many runs of sixteen; the one with the smallest hash is a minimiser.
 RUNS = PASSAGE - GRAM + 1
 REMEMBER = 300_000
+#: Different suffixes with the same first sixteen words that one task sorts and compares: about 100 MB, read as a stream.
+LARGEST = 200_000
 WORD = re.compile(r"\w+")
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -128,44 +130,38 @@ class Neighbours:
 
 
 def _matches(distinct: DataFrame) -> DataFrame:
-    """(around, back, ahead): per different surroundings, the repeated words before and from the suffix on."""
+    """(around, back, ahead): per different surroundings, the repeated words before and from the suffix on.
+
+    Suffixes that can match begin with the same sixteen words, so they are
+    sorted in one task, up to ``LARGEST`` of them.
+    """
     shards = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = distinct.repartitionByRange(shards, "after", "before").sortWithinPartitions("after", "before")
+    begun = distinct.withColumn("gram", F.xxhash64(F.substring_index("after", " ", GRAM)))
+    large = stage(begun.groupBy("gram").count().where(F.col("count") > LARGEST).select("gram"), "large-groups")
+    rest = begun.join(F.broadcast(large), "gram", "left_anti")
+    placed = rest.repartition(shards, "gram").sortWithinPartitions("gram", "after", "before")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        near, found = Neighbours(), []
-        first = last = None
+        near = Neighbours()
         for batch in batches:
+            found = []
             for row in zip(batch["around"], batch["after"], batch["before"], batch["low"], batch["high"], strict=True):
-                first, last = first or row[1], row[1]
                 found += near.add(*row)
-            yield pd.DataFrame(found, columns=["around", "back", "ahead"]).assign(edge=None)
-            found = []
-        yield pd.DataFrame([*near.close()], columns=["around", "back", "ahead"]).assign(edge=None)
-        if first:
-            edges = [" ".join(own.split(" ")[:GRAM]) for own in (first, last)]
-            yield pd.DataFrame({"around": None, "back": None, "ahead": None, "edge": list(dict.fromkeys(edges))})
-
-    found = stage(placed.select("around", "after", "before", "low", "high").mapInPandas(run, "around bigint, back int, ahead int, edge string"), "matches")
-    edges = found.where("edge is not null").groupBy("edge").count().where("count > 1").select("edge")
-    own = found.where("edge is null").select("around", "back", "ahead")
-    return own.unionByName(_matches_across(distinct, stage(edges, "edges")))
+            yield pd.DataFrame(found, columns=["around", "back", "ahead"])
+        yield pd.DataFrame([*near.close()], columns=["around", "back", "ahead"])
 
+    own = placed.select("around", "after", "before", "low", "high").mapInPandas(run, "around bigint, back int, ahead int")
+    return own.unionByName(_matches_of_large_groups(begun.join(F.broadcast(large), "gram", "left_semi")))
 
-def _matches_across(distinct: DataFrame, edges: DataFrame) -> DataFrame:
-    """The matches of suffixes whose first sixteen words stand at the ends of several sorted parts.
 
-    Such suffixes may have their partners in another part. They are few, two
-    groups for each part at most, and are compared by the hash of each
-    fifty-word window around the suffix instead of by sorted order.
-    """
-    near = distinct.withColumn("edge", F.substring_index("after", " ", GRAM)).join(F.broadcast(edges), "edge", "left_semi")
+def _matches_of_large_groups(near: DataFrame) -> DataFrame:
+    """The matches of suffixes of which too many begin alike for one task: by the hash of each fifty-word window around them."""
     near = near.select("around", "low", "high", F.split("after", " ").alias("a"), F.when(F.col("before") == "", F.array().cast("array<string>")).otherwise(F.split("before", " ")).alias("b"))
     windows = near.select("around", "low", "high", "a", "b", F.explode(F.sequence(F.lit(0), F.least(F.size("b"), F.lit(RUNS - 1)))).alias("k"))
     windows = windows.where(F.size("a") >= PASSAGE - F.col("k")).select(
         "around", "low", "high", "k", F.xxhash64("k", F.slice("a", F.lit(1), PASSAGE - F.col("k")), F.slice("b", F.lit(1), F.col("k"))).alias("window")
     )
-    windows = stage(windows, "edge-windows")
+    windows = stage(windows, "large-group-windows")
     shared = windows.groupBy("window").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low != high")
     return windows.join(shared, "window", "left_semi").groupBy("around").agg(
         F.max("k").alias("back"), (F.lit(PASSAGE) - F.min("k")).alias("ahead")

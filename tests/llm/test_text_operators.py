@@ -204,8 +204,10 @@ def test_repeated_passages(spark, documents, rows):
     assert repeated_passages.repeated_passages(documents.limit(0)).count() == 0
 
 
-def test_passages_with_partners_in_other_sorted_parts(spark):
+@pytest.mark.parametrize("largest", [20, 200_000])
+def test_passages_whose_partners_are_not_next_to_them(spark, monkeypatch, largest):
     """Hundreds of different texts share their middle; most partners of a passage aren't next to it in sorted order."""
+    monkeypatch.setattr(repeated_passages, "LARGEST", largest)
     pick = random.Random(5)
     middle, sides = text(1, 20).split(), [text(n, 30).split() for n in range(2, 12)]
     rows, cut = [], []
