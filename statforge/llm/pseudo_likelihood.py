@@ -4,9 +4,11 @@ A small network sees the two words on either side of a place and predicts the
 word that belongs there. A document's score is the sum of the log-probabilities
 of all its words, each predicted from both sides.
 
-The most frequent words are symbols of their own; all others share symbols by
-their ending, within which each word is as likely as it is frequent in the whole
-corpus. The counts behind this are a table with every word: those that are common
+The most frequent words are symbols of their own, the more of them the larger the
+corpus is; all others share symbols by their ending, within which each word is as
+likely as it is frequent in the whole corpus. The network first predicts a group
+of about equally frequent symbols, then the symbol within it, so a word costs the
+square root of their number. The counts behind this are a table with every word: those that are common
 go to all tasks, the others are joined in. Training covers the whole corpus too,
 with every word masked in one of the passes: each task follows the gradient over
 the masked words of its own documents in numpy, from the current weights, and
@@ -15,12 +17,14 @@ Spark averages what the tasks arrive at.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +35,9 @@ from statforge.llm.tables import map_texts
 from statforge.plans.staging import stage
 from statforge.session import ship_package
 
+#: Fewest words that are symbols of their own; there are ``GROWTH`` times the fourth root of the corpus's words otherwise.
 FREQUENT = 192
+GROWTH = 16
 ENDINGS = 64
 #: Words at least this frequent are common. There are at most half a million of them, however large the corpus.
 COMMON = 2e-6
@@ -39,7 +45,10 @@ HIDDEN = 24
 SIDES = (-2, -1, 1, 2)
 #: Each pass masks another part of the words; together they mask every word once.
 PASSES = 2
+#: Words of the first gradient steps of a task. Later steps take a ``SHARE``-th of the words before them, up to ``LARGEST``.
 BATCH = 512
+SHARE = 32
+LARGEST = 16_384
 RATE = 0.1
 REMEMBER = 300_000
 WORD = re.compile(r"\w+")
@@ -65,15 +74,35 @@ class Model:
     def size(self) -> int:
         return len(self.shared)
 
-    def parts(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Views of a flat weight vector: embeddings by side (with one for no word), hidden bias, output, output bias."""
-        n, a = self.size, len(SIDES) * (self.size + 1) * HIDDEN
-        b = a + HIDDEN
-        return (weights[:a].reshape(len(SIDES), n + 1, HIDDEN), weights[a:b], weights[b : b + HIDDEN * n].reshape(HIDDEN, n), weights[b + HIDDEN * n :])
+    @property
+    def width(self) -> int:
+        """Symbols in a group."""
+        return group_width(self.size)
+
+    def parts(self, weights: np.ndarray) -> Parts:
+        """Views of a flat weight vector."""
+        cuts = np.cumsum([math.prod(shape) for shape in shapes(self.size)])
+        return Parts(*(w.reshape(shape) for w, shape in zip(np.split(weights, cuts[:-1]), shapes(self.size), strict=True)))
+
+
+class Parts(NamedTuple):
+    """Weights of the network: a vector for each symbol on each side, with one for no word, and what turns their sum into groups and symbols."""
+
+    table: np.ndarray
+    bias: np.ndarray
+    groups: np.ndarray
+    group_bias: np.ndarray
+    out: np.ndarray
+    out_bias: np.ndarray
+
 
+def group_width(size: int) -> int:
+    return math.isqrt(size - 1) + 1
 
-def n_weights(size: int) -> int:
-    return len(SIDES) * (size + 1) * HIDDEN + HIDDEN + HIDDEN * size + size
+
+def shapes(size: int) -> list[tuple[int, ...]]:
+    groups = -(-size // group_width(size))
+    return [(len(SIDES), size + 1, HIDDEN), (HIDDEN,), (groups, HIDDEN), (groups,), (size, HIDDEN), (size,)]
 
 
 def ending(word: str) -> int:
@@ -112,8 +141,7 @@ class Reader:
         numbers, line, lengths = self.numbers, [0, 0], []
         for text in texts:
             own = WORD.findall((text or "").lower())
-            for w in own:
-                line.append(numbers.get(w) or self.number(w))
+            line += [numbers.get(w) or self.number(w) for w in own]
             line += [0, 0]
             lengths.append(len(own))
         number = np.array(line, np.int32)
@@ -121,40 +149,83 @@ class Reader:
         return number[at], row[at], np.stack([row[at + side] for side in SIDES]), np.array(lengths, np.int64)
 
 
+def hidden(w: Parts, around: np.ndarray) -> np.ndarray:
+    return np.tanh(sum(w.table[s][around[s]] for s in range(len(SIDES))) + w.bias)
+
+
+def choice(h: np.ndarray, out: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of each target, and the probabilities of all that could stand there."""
+    z = h @ out.T + bias
+    z -= z.max(1, keepdims=True)
+    p = np.exp(z)
+    total = p.sum(1)
+    p /= total[:, None]
+    return z[np.arange(len(target)), target] - np.log(total), p
+
+
+def runs(group: np.ndarray, width: int) -> Iterator[tuple[slice, slice]]:
+    """For each group in sorted order: the places that have it, and its symbols."""
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(group)], strict=True):
+        yield slice(a, b), slice(group[a] * width, (group[a] + 1) * width)
+
+
 def log_probabilities(model: Model, target: np.ndarray, around: np.ndarray) -> np.ndarray:
     """Of each word given those around it, but for the log of its own count if it shares its symbol."""
-    table, bias, out, out_bias = model.parts(model.weights)
+    w, width = model.parts(model.weights), model.width
     result = np.empty(len(target))
-    for k in range(0, len(target), 4096):
-        t, c = target[k : k + 4096], around[:, k : k + 4096]
-        h = np.tanh(sum(table[s][c[s]] for s in range(len(SIDES))) + bias)
-        z = h @ out + out_bias
-        z -= z.max(1, keepdims=True)
-        result[k : k + 4096] = z[np.arange(len(t)), t] - np.log(np.exp(z).sum(1))
+    for k in range(0, len(target), LARGEST):
+        order = k + np.argsort(target[k : k + LARGEST], kind="stable")
+        t, h = target[order], hidden(w, around[:, order])
+        found = choice(h, w.groups, w.group_bias, t // width)[0]
+        for at, own in runs(t // width, width):
+            found[at] += choice(h[at], w.out[own], w.out_bias[own], t[at] - own.start)[0]
+        result[order] = found
     return result - model.shared[target]
 
 
-def learn(model: Model, weights: np.ndarray, memory: np.ndarray, target: np.ndarray, around: np.ndarray) -> None:
-    """Follow the gradient over masked words, changing ``weights`` in place; memory holds summed squares (Adagrad)."""
-    table, bias, out, out_bias = model.parts(weights)
-    for k in range(0, len(target), BATCH):
-        t, c = target[k : k + BATCH], around[:, k : k + BATCH]
-        h = np.tanh(sum(table[s][c[s]] for s in range(len(SIDES))) + bias)
-        z = h @ out + out_bias
-        p = np.exp(z - z.max(1, keepdims=True))
-        p /= p.sum(1, keepdims=True)
-        p[np.arange(len(t)), t] -= 1
-        p /= len(t)
-        back = (p @ out.T) * (1 - h * h)
-        grad = np.zeros_like(weights)
-        g_table, g_bias, g_out, g_out_bias = model.parts(grad)
+def gradient(model: Model, weights: np.ndarray, target: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """Of the summed negative log-probability of these words, by weight."""
+    order = np.argsort(target, kind="stable")
+    t, around = target[order], around[:, order]
+    w, result = model.parts(weights), np.zeros_like(weights)
+    g, group = model.parts(result), t // model.width
+    h = hidden(w, around)
+
+    def learn(at: slice, own: slice, out: str, bias: str, target: np.ndarray) -> np.ndarray:
+        p = choice(h[at], getattr(w, out)[own], getattr(w, bias)[own], target)[1]
+        p[np.arange(len(target)), target] -= 1
+        getattr(g, out)[own] = p.T @ h[at]
+        getattr(g, bias)[own] = p.sum(0)
+        return p @ getattr(w, out)[own]
+
+    back = learn(slice(None), slice(None), "groups", "group_bias", group)
+    for at, own in runs(group, model.width):
+        back[at] += learn(at, own, "out", "out_bias", t[at] - own.start)
+    back *= 1 - h * h
+    g.bias[:] = back.sum(0)
+    for k, column in enumerate(back.T.astype(np.float64)):
         for s in range(len(SIDES)):
-            np.add.at(g_table[s], c[s], back)
-        g_bias += back.sum(0)
-        g_out += h.T @ p
-        g_out_bias += p.sum(0)
-        memory += grad * grad
-        weights -= RATE * grad / np.sqrt(memory)
+            g.table[s, :, k] = np.bincount(around[s], column, model.size + 1)
+    return result
+
+
+class Learner:
+    """Follows the gradient over the words it is given, in steps as long as what each weight has seen allows (Adagrad)."""
+
+    def __init__(self, model: Model):
+        self.model, self.weights, self.seen = model, model.weights.copy(), 0
+        self.squares = np.ones_like(self.weights)
+
+    def learn(self, target: np.ndarray, around: np.ndarray) -> None:
+        k = 0
+        while k < len(target):
+            n = min(LARGEST, max(BATCH, self.seen // SHARE))
+            grad = gradient(self.model, self.weights, target[k : k + n], around[:, k : k + n])
+            self.squares += grad * grad
+            self.weights -= RATE * grad / np.sqrt(self.squares)
+            self.seen += len(target[k : k + n])
+            k += n
 
 
 def masked(lengths: np.ndarray, k: int, passes: int) -> np.ndarray:
@@ -187,34 +258,47 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def train(documents: DataFrame, passes: int = PASSES) -> Model:
     """Fit the model on all documents. The driver gets the common words and the averaged weights only."""
     counts = stage(word_counts(documents), "word-counts")
-    top = [r["word"] for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    rare = counts.where(~F.col("word").isin(top)) if top else counts
-    sums = {r["ending"]: r["n"] for r in rare.groupBy(_ending(F.col("word")).alias("ending")).agg(F.sum("n").alias("n")).collect()}
     total = counts.agg(F.sum("n")).first()[0] or 0
+    top = counts.orderBy(F.desc("n"), "word").limit(max(FREQUENT, int(GROWTH * total**0.25))).collect()
+    rare = counts
+    if top:
+        n, word = top[-1]["n"], top[-1]["word"]
+        rare = counts.where((F.col("n") < n) | (F.col("n") == n) & (F.col("word") > word))
+    sums = {r["ending"]: r["n"] for r in rare.groupBy(_ending(F.col("word")).alias("ending")).agg(F.sum("n").alias("n")).collect()}
     common = {r["word"]: r["n"] for r in rare.where(F.col("n") >= COMMON * total).collect()}
     # One more than there are, for a word that the corpus doesn't hold.
-    shared = np.log(np.array([1.0] * len(top) + [sums.get(k, 0) + 1.0 for k in range(ENDINGS)]))
-    weights = np.random.default_rng(0).normal(0, 0.1, n_weights(len(shared))).astype(np.float32)
-    model = Model({w: k for k, w in enumerate(top)}, shared, weights, common, rare.where("n > 1"))
+    endings = np.array([sums.get(k, 0) + 1.0 for k in range(ENDINGS)])
+    shared = np.log(np.concatenate([np.ones(len(top)), endings]))
+    model = Model({r["word"]: k for k, r in enumerate(top)}, shared, np.empty(0), common, rare.where("n > 1"))
+    model.weights = first_weights(model, np.array([*(r["n"] for r in top), *endings], np.float64))
     for k in range(passes):
         model.weights = _one_pass(documents, model, k, passes)
     return model
 
 
+def first_weights(model: Model, counts: np.ndarray) -> np.ndarray:
+    """Those of a network that predicts every symbol as often as it occurs, whatever stands around it."""
+    weights = np.random.default_rng(0).normal(0, 0.1, sum(map(math.prod, shapes(model.size)))).astype(np.float32)
+    w = model.parts(weights)
+    w.out_bias[:] = np.log(counts)
+    w.group_bias[:] = np.log(np.add.reduceat(counts, np.arange(0, model.size, model.width)))
+    return weights
+
+
 def _one_pass(documents: DataFrame, model: Model, k: int, passes: int) -> np.ndarray:
     ship_package(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(replace(model, common={}, counts=None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        reader, weights, seen = Reader(model), model.weights.copy(), 0
-        memory = np.full_like(weights, 1e-3)
+        reader, learner, seen = Reader(model), Learner(model), 0
         for batch in batches:
             _, target, around, lengths = reader.read(batch.column("text").to_pylist())
             mine = masked(lengths, k, passes)
-            learn(model, weights, memory, target[mine], around[:, mine])
+            learner.learn(target[mine], around[:, mine])
             seen += len(target)
         if seen:
+            weights = learner.weights
             columns = {"cell": np.arange(len(weights), dtype=np.int32), "total": weights.astype(np.float64) * seen, "n": np.full(len(weights), seen)}
             yield pa.RecordBatch.from_pydict(columns)
 

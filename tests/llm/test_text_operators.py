@@ -1,10 +1,12 @@
 """Text operators against plain versions of what they promise, on small made-up rows with odd ones among them."""
 
 import hashlib
+import math
 import os
 import random
 import re
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -323,6 +325,34 @@ def test_pseudo_likelihood_learns_from_every_word(spark):
         assert np.sum(parts, 0).tolist() == [1] * 8
 
 
+def test_pseudo_likelihood_equals_a_plain_computation(spark):
+    """The network's log-probabilities word by word, and its gradient by small changes of the weights."""
+    pl, r = pseudo_likelihood, np.random.default_rng(3)
+    size, width = 11, 4
+    model = pl.Model({f"w{k}": k for k in range(size)}, np.zeros(size), r.normal(0, 1, sum(map(math.prod, pl.shapes(size)))), {}, None)
+    w = model.parts(model.weights)
+
+    def chance(symbol, around):
+        h = [math.tanh(sum(w.table[s][a][d] for s, a in enumerate(around)) + w.bias[d]) for d in range(pl.HIDDEN)]
+        lift = lambda out, bias: [math.exp(sum(x * y for x, y in zip(h, row, strict=True)) + b) for row, b in zip(out, bias, strict=True)]
+        groups, first = lift(w.groups, w.group_bias), symbol // width * width
+        within = lift(w.out[first : first + width], w.out_bias[first : first + width])
+        return groups[symbol // width] / sum(groups) * within[symbol - first] / sum(within)
+
+    target, around = r.integers(0, size, 60), r.integers(0, size + 1, (4, 60))
+    assert sum(chance(k, around[:, 0]) for k in range(size)) == pytest.approx(1)
+    wanted = [math.log(chance(t, around[:, k])) for k, t in enumerate(target)]
+    assert pl.log_probabilities(model, target, around) == pytest.approx(wanted)
+    found = pl.gradient(model, model.weights, target, around)
+    for k in range(0, len(found), 7):
+        ends = []
+        for change in (1e-5, -1e-5):
+            moved = model.weights.copy()
+            moved[k] += change
+            ends.append(-pl.log_probabilities(replace(model, weights=moved), target, around).sum())
+        assert found[k] == pytest.approx((ends[0] - ends[1]) / 2e-5, abs=1e-5)
+
+
 def test_toxic_spans_after_letters_that_grow_in_lower_case():
     """In lower case, "İ" is two characters; spans count those of the text as it is."""
     field = toxicity.Field({"=grub": 9.0}, -4.0, np.zeros((2, 2)), np.zeros(3))
