@@ -127,12 +127,17 @@ class Reader:
 
     def number(self, word: str) -> int:
         """Number a new word; its log count is nan if only the table of counts can tell it."""
-        own = self.model.symbols.get(word)
-        self.numbers[word] = len(self.words)
+        n = self.numbers[word] = len(self.words)
         self.words.append(word)
-        self.symbols.append(len(self.model.symbols) + ending(word) if own is None else own)
-        self.log_counts.append(0.0 if own is not None else np.log(self.model.common.get(word, np.nan)))
-        return self.numbers[word]
+        own = self.model.symbols.get(word)
+        if own is None:
+            common = self.model.common.get(word)
+            self.symbols.append(len(self.model.symbols) + ending(word))
+            self.log_counts.append(math.log(common) if common else math.nan)
+        else:
+            self.symbols.append(own)
+            self.log_counts.append(0.0)
+        return n
 
     def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Numbers and symbols of all words, the symbols around each (``size`` for none), and the number of words of each text."""
