@@ -26,13 +26,16 @@ from statforge.operators import ratings as RT
 from statforge.operators import tenure
 from statforge.operators import warehouse as W
 from statforge.operators.audit import audit
+from statforge.operators.board_gap import board_gap
 from statforge.operators.corrections import corrections
 from statforge.operators.crawl_plan import crawl_plan
 from statforge.operators.history import history, top_names
+from statforge.operators.impact import player_impact as impact_of_players
 from statforge.operators.inspect import challenge_rows, filter_links, page_profile, retry_list, sample_match_pages
 from statforge.operators.merge import keep_first, union_relaxed
 from statforge.operators.progress import export_json
 from statforge.operators.strength import team_strength
+from statforge.operators.sync import sync
 from statforge.plans import boards as BR
 from statforge.plans import dataset as DS
 from statforge.plans import results as R
@@ -408,6 +411,15 @@ def warehouse_reset_load(spark: SparkSession, d: str) -> DataFrame:
     return W.read_target(spark, W.reset_load(sources, folder), W.MATCHES)
 
 
+def warehouse_sync(spark: SparkSession, d: str) -> DataFrame:
+    """Load the stored tables, merge the landed pages into them, and bring the warehouse up to date; returns every row that changed."""
+    folder = new_work_dir(spark, "warehouse")
+    W.load_all(_sources(spark, d), folder)
+    # A merged table has one row for each key and year, so rows of a year need no order.
+    merged = {name: rows.withColumn("_order", F.lit(0)) for name, rows in R.upsert_all(spark, d).items()}
+    return sync(merged, folder)
+
+
 def orphan_rows(spark: SparkSession, d: str) -> DataFrame:
     """Loaded map and player rows whose match is not in the loaded matches table."""
     return W.orphans(_loaded(spark, d))
@@ -511,6 +523,18 @@ def team_strength_fit(spark: SparkSession, d: str) -> DataFrame:
     return team_strength(_loaded(spark, d)["matches"])
 
 
+def player_impact(spark: SparkSession, d: str) -> DataFrame:
+    """How many rounds each player adds to a team, from map scores and who played."""
+    loaded = _loaded(spark, d)
+    return impact_of_players(loaded["maps"], loaded["player_stats"])
+
+
+def board_match_gap(spark: SparkSession, d: str) -> DataFrame:
+    """Maps played and kill-death difference of players as the leaderboard has them and as the stored matches give them."""
+    board = B.latest_snapshot(read_stored(spark, d, "player_board", ordered=True), "player")
+    return board_gap(board, match_facts(spark, d), player_id_lookup(spark, d))
+
+
 def elo_match_history(spark: SparkSession, d: str) -> DataFrame:
     """Per loaded match: both teams' Elo ratings before and after it, the expected score and upset flag."""
     return RT.elo_history(_loaded(spark, d)["matches"])

@@ -112,6 +112,13 @@ def upsert_part(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
     return upsert(rows, paths[part], schema, keys)
 
 
+def upsert_all(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Merge freshly parsed rows into all three stored tables, parsing each page once; returns the tables by name."""
+    paths = import_stored(spark, data_dir, new_work_dir(spark, "upsert-all"))
+    rows = new_tables(landed(spark, data_dir))
+    return {name: upsert(rows[part], paths[part], schema, keys) for part, (name, schema, keys) in TABLES.items()}
+
+
 def todo(match_results: DataFrame, other: DataFrame) -> DataFrame:
     """Stored matches with a link and no rows in ``other`` for the same match and year.
 
