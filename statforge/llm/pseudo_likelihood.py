@@ -139,19 +139,59 @@ class Reader:
             self.log_counts.append(0.0)
         return n
 
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Numbers and symbols of all words, the symbols around each (``size`` for none), and the number of words of each text."""
+    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of all words, and the number of words of each text."""
         if len(self.words) > REMEMBER:
             self.forget()
-        numbers, line, lengths = self.numbers, [0, 0], []
+        numbers, line, lengths = self.numbers, array("i"), []
         for text in texts:
-            own = WORD.findall((text or "").lower())
-            line += [numbers.get(w) or self.number(w) for w in own]
-            line += [0, 0]
+            own = [numbers.get(w) or self.number(w) for w in WORD.findall((text or "").lower())]
+            line.extend(own)
             lengths.append(len(own))
-        number = np.array(line, np.int32)
-        row, at = np.array(self.symbols, np.int32)[number], np.flatnonzero(number)
-        return number[at], row[at], np.stack([row[at + side] for side in SIDES]), np.array(lengths, np.int64)
+        return np.array(line, np.int32), np.array(lengths, np.int64)
+
+
+def read_words(documents: DataFrame, model: Model, name: str) -> DataFrame:
+    """Each document's words as the network sees them, written once for all that use them.
+
+    (doc_id, symbols, known, others): symbols as little-endian 32-bit integers,
+    the summed log counts of common words, and the words whose count is in the
+    table of counts only.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(replace(model, weights=np.empty(0), counts=None))
+
+    def start() -> Callable[[list[str | None]], dict[str, list]]:
+        reader = Reader(shared.value)
+
+        def run(texts: list[str | None]) -> dict[str, list]:
+            number, lengths = reader.read(texts)
+            log_n, ends = np.array(reader.log_counts)[number], np.cumsum(lengths)
+            symbols = np.array(reader.symbols, "<i4")[number].tobytes()
+            owner = np.repeat(np.arange(len(texts)), lengths)
+            others: list[list[str]] = [[] for _ in texts]
+            for k in np.flatnonzero(np.isnan(log_n)).tolist():
+                others[owner[k]].append(reader.words[number[k]])
+            return {
+                "symbols": [symbols[4 * (end - n) : 4 * end] for end, n in zip(ends.tolist(), lengths.tolist(), strict=True)],
+                "known": np.bincount(owner, np.nan_to_num(log_n), len(texts)), "others": others,
+            }
+
+        return run
+
+    new = {"symbols": ("binary", pa.binary()), "known": ("double", pa.float64()), "others": ("array<string>", pa.list_(pa.string()))}
+    return stage(map_texts(documents, ["doc_id"] if "doc_id" in documents.columns else [], new, start), name)
+
+
+def surroundings(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Symbols of all words, the symbols around each (``size`` for none), and the number of words of each text."""
+    parts = [np.frombuffer(t, "<i4") for t in texts.to_pylist()]
+    lengths = np.array([len(p) for p in parts], np.int64)
+    symbols = np.concatenate([np.empty(0, np.int32), *parts])
+    # Two places for no word lie between texts, and at both ends.
+    at = np.arange(len(symbols)) + 2 * np.repeat(np.arange(1, len(parts) + 1), lengths)
+    row = np.full(len(symbols) + 2 * len(parts) + 2, size, np.int32)
+    row[at] = symbols
+    return symbols, np.stack([row[at + side] for side in SIDES]), lengths
 
 
 def hidden(w: Parts, around: np.ndarray) -> np.ndarray:
@@ -260,8 +300,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def train(documents: DataFrame, passes: int = PASSES) -> Model:
-    """Fit the model on all documents. The driver gets the common words and the averaged weights only."""
+def learn_words(documents: DataFrame) -> Model:
+    """The words of all documents with their counts, and a network that knows no more than those. The driver gets the common words only."""
     counts = stage(word_counts(documents), "word-counts")
     total = counts.agg(F.sum("n")).first()[0] or 0
     top = counts.orderBy(F.desc("n"), "word").limit(max(FREQUENT, int(GROWTH * total**0.25))).collect()
@@ -276,8 +316,19 @@ def train(documents: DataFrame, passes: int = PASSES) -> Model:
     shared = np.log(np.concatenate([np.ones(len(top)), endings]))
     model = Model({r["word"]: k for k, r in enumerate(top)}, shared, np.empty(0), common, rare.where("n > 1"))
     model.weights = first_weights(model, np.array([*(r["n"] for r in top), *endings], np.float64))
+    return model
+
+
+def train(documents: DataFrame, passes: int = PASSES) -> Model:
+    """Fit the model on all documents. The driver gets the common words and the averaged weights only."""
+    model = learn_words(documents)
+    return fit(read_words(documents, model, "training-words"), model, passes)
+
+
+def fit(words: DataFrame, model: Model, passes: int = PASSES) -> Model:
+    """The model with a network trained on words that were read for it."""
     for k in range(passes):
-        model.weights = _one_pass(documents, model, k, passes)
+        model = replace(model, weights=_one_pass(words, model, k, passes))
     return model
 
 
@@ -290,15 +341,15 @@ def first_weights(model: Model, counts: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _one_pass(documents: DataFrame, model: Model, k: int, passes: int) -> np.ndarray:
-    ship_package(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(replace(model, common={}, counts=None))
+def _one_pass(words: DataFrame, model: Model, k: int, passes: int) -> np.ndarray:
+    ship_package(words.sparkSession)
+    shared = words.sparkSession.sparkContext.broadcast(replace(model, symbols={}, common={}, counts=None))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        reader, learner, seen = Reader(model), Learner(model), 0
+        learner, seen = Learner(model), 0
         for batch in batches:
-            _, target, around, lengths = reader.read(batch.column("text").to_pylist())
+            target, around, lengths = surroundings(batch.column("symbols"), model.size)
             mine = masked(lengths, k, passes)
             learner.learn(target[mine], around[:, mine])
             seen += len(target)
@@ -307,7 +358,7 @@ def _one_pass(documents: DataFrame, model: Model, k: int, passes: int) -> np.nda
             columns = {"cell": np.arange(len(weights), dtype=np.int32), "total": weights.astype(np.float64) * seen, "n": np.full(len(weights), seen)}
             yield pa.RecordBatch.from_pydict(columns)
 
-    sums = documents.select("text").mapInArrow(run, "cell int, total double, n bigint").groupBy("cell").agg((F.sum("total") / F.sum("n")).alias("mean"))
+    sums = words.select("symbols").mapInArrow(run, "cell int, total double, n bigint").groupBy("cell").agg((F.sum("total") / F.sum("n")).alias("mean"))
     rows = sums.toPandas()
     weights = model.weights.copy()
     weights[rows["cell"].to_numpy(np.int64)] = rows["mean"]
@@ -316,26 +367,33 @@ def _one_pass(documents: DataFrame, model: Model, k: int, passes: int) -> np.nda
 
 def score(documents: DataFrame, model: Model) -> DataFrame:
     """Per document row: doc_id, n_words, log_likelihood (0 without words) and per_word, its mean (null without words)."""
-    shared = documents.sparkSession.sparkContext.broadcast(replace(model, counts=None))
+    return score_words(read_words(documents, model, "words-to-score"), model)
 
-    def start() -> Callable[[list[str | None]], dict[str, list]]:
-        model = shared.value
-        reader = Reader(model)
 
-        def run(texts: list[str | None]) -> dict[str, list]:
-            number, target, around, lengths = reader.read(texts)
-            owner = np.repeat(np.arange(len(texts)), lengths)
-            log_n = np.array(reader.log_counts)[number]
-            sums = np.bincount(owner, log_probabilities(model, target, around) + np.nan_to_num(log_n), len(texts))
-            others: list[list[str]] = [[] for _ in texts]
-            for k in np.flatnonzero(np.isnan(log_n)).tolist():
-                others[owner[k]].append(reader.words[number[k]])
-            return {"n_words": lengths, "known": sums, "others": others}
+def train_and_score(documents: DataFrame) -> DataFrame:
+    """``score`` of all documents by a model trained on them, with each text read once for both."""
+    model = learn_words(documents)
+    words = read_words(documents, model, "words")
+    return score_words(words, fit(words, model))
 
-        return run
 
-    new = {"n_words": ("bigint", pa.int64()), "known": ("double", pa.float64()), "others": ("array<string>", pa.list_(pa.string()))}
-    rows = stage(map_texts(documents, ["doc_id"], new, start).withColumn("row", F.monotonically_increasing_id()), "word-scores")
+def score_words(words: DataFrame, model: Model) -> DataFrame:
+    """``score`` of documents whose words were read for this model."""
+    ship_package(words.sparkSession)
+    shared = words.sparkSession.sparkContext.broadcast(replace(model, symbols={}, common={}, counts=None))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for batch in batches:
+            target, around, lengths = surroundings(batch.column("symbols"), model.size)
+            owner = np.repeat(np.arange(len(lengths)), lengths)
+            sums = np.bincount(owner, log_probabilities(model, target, around), len(lengths)) + batch.column("known").to_numpy()
+            columns = [batch.column("doc_id"), pa.array(lengths), pa.array(sums), batch.column("others")]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "known", "others"])
+
+    kind = words.schema["doc_id"].dataType.simpleString()
+    scored = words.select("doc_id", "symbols", "known", "others").mapInArrow(run, f"doc_id {kind}, n_words bigint, known double, others array<string>")
+    rows = stage(scored.withColumn("row", F.monotonically_increasing_id()), "word-scores")
     counted = rows.select("row", F.explode("others").alias("word")).join(model.counts, "word").groupBy("row").agg(F.sum(F.log("n")).alias("more"))
     out = rows.join(counted, "row", "left").select("doc_id", "n_words", (F.col("known") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood"))
     return out.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))

@@ -63,8 +63,7 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def pseudo_likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how likely its words are to a model trained on all documents."""
     configure(spark)
-    documents = read(spark, folder, "documents")
-    return pseudo_likelihood.score(documents, pseudo_likelihood.train(documents))
+    return pseudo_likelihood.train_and_score(read(spark, folder, "documents"))
 
 
 def packed_token_files(spark: SparkSession, folder: str) -> DataFrame:
