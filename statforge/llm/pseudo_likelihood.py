@@ -195,17 +195,22 @@ def surroundings(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np
 
 
 def hidden(w: Parts, around: np.ndarray) -> np.ndarray:
-    return np.tanh(sum(w.table[s][around[s]] for s in range(len(SIDES))) + w.bias)
+    """Hidden values, one column for each word: numpy sums along rows much faster than within short ones."""
+    total = w.table[0][around[0]]
+    for s in range(1, len(SIDES)):
+        total += w.table[s][around[s]]
+    return np.tanh(total.T + w.bias[:, None], order="C")
 
 
 def choice(h: np.ndarray, out: np.ndarray, bias: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of each target, and the probabilities of all that could stand there."""
-    z = h @ out.T + bias
-    z -= z.max(1, keepdims=True)
-    p = np.exp(z)
-    total = p.sum(1)
-    p /= total[:, None]
-    return z[np.arange(len(target)), target] - np.log(total), p
+    z = out @ h + bias[:, None]
+    z -= z.max(0)
+    chosen = z[target, np.arange(len(target))]
+    p = np.exp(z, out=z)
+    total = p.sum(0)
+    p /= total
+    return chosen - np.log(total), p
 
 
 def runs(group: np.ndarray, width: int) -> Iterator[tuple[slice, slice]]:
@@ -224,7 +229,7 @@ def log_probabilities(model: Model, target: np.ndarray, around: np.ndarray) -> n
         t, h = target[order], hidden(w, around[:, order])
         found = choice(h, w.groups, w.group_bias, t // width)[0]
         for at, own in runs(t // width, width):
-            found[at] += choice(h[at], w.out[own], w.out_bias[own], t[at] - own.start)[0]
+            found[at] += choice(h[:, at], w.out[own], w.out_bias[own], t[at] - own.start)[0]
         result[order] = found
     return result - model.shared[target]
 
@@ -238,20 +243,20 @@ def gradient(model: Model, weights: np.ndarray, target: np.ndarray, around: np.n
     h = hidden(w, around)
 
     def learn(at: slice, own: slice, out: str, bias: str, target: np.ndarray) -> np.ndarray:
-        p = choice(h[at], getattr(w, out)[own], getattr(w, bias)[own], target)[1]
-        p[np.arange(len(target)), target] -= 1
-        getattr(g, out)[own] = p.T @ h[at]
-        getattr(g, bias)[own] = p.sum(0)
-        return p @ getattr(w, out)[own]
+        p = choice(h[:, at], getattr(w, out)[own], getattr(w, bias)[own], target)[1]
+        p[target, np.arange(len(target))] -= 1
+        getattr(g, out)[own] = p @ h[:, at].T
+        getattr(g, bias)[own] = p.sum(1)
+        return getattr(w, out)[own].T @ p
 
     back = learn(slice(None), slice(None), "groups", "group_bias", group)
     for at, own in runs(group, model.width):
-        back[at] += learn(at, own, "out", "out_bias", t[at] - own.start)
+        back[:, at] += learn(at, own, "out", "out_bias", t[at] - own.start)
     back *= 1 - h * h
-    g.bias[:] = back.sum(0)
-    for k, column in enumerate(back.T.astype(np.float64)):
-        for s in range(len(SIDES)):
-            g.table[s, :, k] = np.bincount(around[s], column, model.size + 1)
+    g.bias[:] = back.sum(1)
+    rows = back.astype(np.float64)
+    for s in range(len(SIDES)):
+        g.table[s] = np.stack([np.bincount(around[s], row, model.size + 1) for row in rows], 1)
     return result
 
 
