@@ -353,6 +353,15 @@ def test_pseudo_likelihood_equals_a_plain_computation(spark):
         assert found[k] == pytest.approx((ends[0] - ends[1]) / 2e-5, abs=1e-5)
 
 
+def test_pseudo_likelihood_of_odd_rows(spark):
+    schema = "doc_id long, text string"
+    assert pseudo_likelihood.train_and_score(spark.createDataFrame([], schema)).collect() == []
+    rows = [(None, "a b"), (1, None), (1, ""), (2, "a"), (2, "a")]
+    found = [tuple(r) for r in pseudo_likelihood.train_and_score(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(r[:2] for r in found if r[0]) == [(1, 0), (1, 0), (2, 1), (2, 1)] and len(found) == 5
+    assert all(r[2:] == (0.0, None) if r[1] == 0 else r[2] < 0 for r in found)
+
+
 def test_toxic_spans_after_letters_that_grow_in_lower_case():
     """In lower case, "İ" is two characters; spans count those of the text as it is."""
     field = toxicity.Field({"=grub": 9.0}, -4.0, np.zeros((2, 2)), np.zeros(3))
