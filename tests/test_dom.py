@@ -85,3 +85,20 @@ def test_quick_tokenizer_builds_the_standard_tree():
         assert _shape(dom.parse(html)) == _shape(dom.parse_standard(html)), html
     for html in FALLBACK_CASES:
         assert _shape(dom.parse(html)) == _shape(dom.parse_standard(html)), html
+
+
+def test_repeated_tags_are_read_once(monkeypatch):
+    read = []
+    plain = dom._start_tag
+    monkeypatch.setattr(dom, "_start_tag", lambda source: read.append(source) or plain(source))
+    dom._TAGS.clear()
+    root = dom.parse("<tr>" + "<td class='kd traditional-data'>1</td>" * 50 + "</tr>")
+    assert len(root.select("tr .kd")) == 50
+    assert read == ["<tr>", "<td class='kd traditional-data'>"]
+
+
+def test_a_remembered_tag_does_not_change_what_follows():
+    for html in ["<a title='x>y</a>", "<a title='x>y'>z</a>", "<p a='1'>x<template><b>y</b></template>z</p>", "<p a='1'>x<script></script>z"]:
+        for _ in range(2):
+            assert _shape(dom.parse(html)) == _shape(dom.parse_standard(html)), html
+            assert dom.parse(html).text("|") == dom.parse_standard(html).text("|")
