@@ -168,3 +168,35 @@ def test_crawl_plan_goes_on_where_pages_are_missing(spark):
         (1, "all", 200, site + "?offset=200", "missing", None),
         (2, "2020", 0, site + dates, "landed", None),
     ]
+
+
+def test_page_jobs_read_few_pages_per_task_and_batch(spark, tmp_path):
+    from statforge.schemas import RAW_PAGES
+    from statforge.session import PAGE_SETTINGS
+    from statforge.sources.pages import read_raw_pages
+
+    before = {k: spark.conf.get(k, None) for k in PAGE_SETTINGS}
+    try:
+        for k in PAGE_SETTINGS:
+            spark.conf.unset(k)
+        spark.createDataFrame([], RAW_PAGES).write.parquet(str(tmp_path / "pages"))
+        read_raw_pages(spark, str(tmp_path / "pages"))
+        assert {k: spark.conf.get(k) for k in PAGE_SETTINGS} == PAGE_SETTINGS
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+        read_raw_pages(spark, str(tmp_path / "pages"))
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1m"
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_large_batch_of_pages_is_parsed_in_parts():
+    import pyarrow as pa
+    from pyspark.sql.types import StructType
+
+    from statforge.operators import extract as E
+
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(200)), "html": ["<p>x</p>"] * 200})
+    out = list(E._runner(E.board_page, E.BOARD_FIELDS, StructType(list(E.BOARD_FIELDS.fields)), [])([batch]))
+    assert max(b.num_rows for b in out) <= 64
+    assert [i for b in out for i in b.column("page_id").to_pylist()] == list(range(200))
