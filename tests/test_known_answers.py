@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from statforge.__main__ import main
 from statforge.functions.table_functions import register
 from statforge.operators import analytics as A
 from statforge.operators import boards as B
+from statforge.operators import coverage
 from statforge.operators import inspect as I
 from statforge.operators import listing as L
 from statforge.operators import warehouse as W
@@ -245,3 +247,11 @@ def test_history(spark):
         ("player", "ana", 1, 1, "2020-01-01", "Red", "Blue", 2, 1), ("player", "ana", 2, 2, "2020-01-02", "red", "Blue", 2, 0),
         ("team", "Red", 1, 1, "2020-01-01", "Red", "Blue", 2, 1),
     ]
+
+
+def test_selector_coverage_does_not_deal_pages_by_kind(boards, monkeypatch):
+    plans = []
+    staged = coverage.stage
+    monkeypatch.setattr(coverage, "stage", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or staged(df, name))
+    selector_coverage(boards, {"team_stats": ["table.stats-table"]}).collect()
+    assert plans and not re.search(r"hashpartitioning\(kind#\d+, \d+\)", plans[0])
