@@ -102,3 +102,36 @@ def test_a_remembered_tag_does_not_change_what_follows():
         for _ in range(2):
             assert _shape(dom.parse(html)) == _shape(dom.parse_standard(html)), html
             assert dom.parse(html).text("|") == dom.parse_standard(html).text("|")
+
+
+ROW_CASES = [
+    "<table><tr><td class='a'>1<td class='b'>2</tr><tr><td>3</td></tr></table>",
+    "<table><tr><td><table><tr><td>in</td></tr></table></td><td>out</td></tr></table>x",
+    "<div><tr><td>1</div></td></tr>after",
+    "<tr><td>1</td><!-- c --></i></tr><tr><td>&amp;<img class='f'></td></tr>",
+    "<tr><td><script>var a='</tr>'</script>x</td></tr><tr><template><b>t</b></template>y</tr>",
+    "<tr><td>never closed",
+    "<tr/><td>1</td></tr><b>2</b>",
+]
+
+
+def test_rows_that_were_seen_before_give_the_standard_tree():
+    for _ in range(2):
+        for html in ROW_CASES:
+            for page in (html, f"<body><p>{html}{html}</p></body>"):
+                assert _shape(dom.parse(page)) == _shape(dom.parse_standard(page)), page
+
+
+def _name_and_score(row):
+    return row.select_one(".name"), row.select_one(".score")
+
+
+def test_texts_are_looked_up_by_markup(monkeypatch):
+    searched = []
+    plain = dom.Node.select_one
+    monkeypatch.setattr(dom.Node, "select_one", lambda self, selector: searched.append(selector) or plain(self, selector))
+    rows = "".join(f"<tr><td class='name'><a href='/{i}'> n{i}&amp;</a> x</td><td class='score'>{i}</td></tr>" for i in range(50))
+    page = dom.parse(f"<table>{rows}<tr><td class='score'></td></tr><tr><td class='name'><script>s</script></td></tr></table>")
+    got = [row.texts_of(_name_and_score) for row in page.find_all("tr")]
+    assert got == [[f"n{i}&x", str(i)] for i in range(50)] + [[None, ""], ["", None]]
+    assert len(searched) == 6  # two for each kind of row
