@@ -135,3 +135,18 @@ def test_texts_are_looked_up_by_markup(monkeypatch):
     got = [row.texts_of(_name_and_score) for row in page.find_all("tr")]
     assert got == [[f"n{i}&x", str(i)] for i in range(50)] + [[None, ""], ["", None]]
     assert len(searched) == 6  # two for each kind of row
+
+
+def test_tables_are_looked_up_whole_and_comments_are_not_kept():
+    rows = "".join(f"<tr><td class='name'>n{i}</td><td class='score'>{i}</td></tr>" for i in range(5))
+    html = f"<p class='name'>a &gt; b</p><table class='t'><tbody>{rows}</tbody></table><p class='score'>c</p>"
+    page = dom.parse(f"<!-- first -->{html}")
+    assert [n.text() for n in page.select(".name")] == ["a > b", "n0", "n1", "n2", "n3", "n4"]
+    assert [n.text() for n in page.select(".score")] == ["0", "1", "2", "3", "4", "c"]
+    assert page.select("tbody tr")[0].inside("table") and not page.find("table").inside("tbody")
+    known = len(dom._TAGS)
+    for i in range(100):
+        again = dom.parse(f"<!-- {i} > {i} -->{html}")
+        assert _shape(again) == _shape(dom.parse_standard(f"<!-- {i} > {i} -->{html}"))
+    assert len(dom._TAGS) == known
+    assert len(again.page.blocks) == 1  # the table, not each of its rows
