@@ -26,3 +26,11 @@ def test_pages_of_a_kind_that_lie_in_one_file_are_parsed_by_many_tasks(spark, tm
 def test_failed_pages_and_other_kinds_are_not_parsed(spark):
     rows = [_page(1, "match"), _page(2, "results"), (*_page(3, "match")[:11], None, *_page(3, "match")[12:])]
     assert [r["page_id"] for r in to_parse(landed_pages(spark.createDataFrame(rows, RAW_PAGES)), "match").collect()] == [1]
+
+
+def test_a_task_takes_many_small_files(spark, tmp_path):
+    rows = [_page(i, "match") for i in range(64)]
+    spark.createDataFrame(rows, RAW_PAGES).repartitionByRange(64, "page_id").write.parquet(str(tmp_path / "raw"))
+    pages = read_raw_pages(spark, str(tmp_path / "raw"))
+    assert pages.count() == 64
+    assert pages.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
