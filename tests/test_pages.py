@@ -200,3 +200,18 @@ def test_a_large_batch_of_pages_is_parsed_in_parts():
     out = list(E._runner(E.board_page, E.BOARD_FIELDS, StructType(list(E.BOARD_FIELDS.fields)), [])([batch]))
     assert max(b.num_rows for b in out) <= 64
     assert [i for b in out for i in b.column("page_id").to_pylist()] == list(range(200))
+
+
+def test_readers_hold_few_pages_at_once(spark, tmp_path):
+    from statforge.schemas import RAW_PAGES
+    from statforge.sources.pages import read_raw_pages
+
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(name, None)
+    spark.conf.unset(name)
+    try:
+        spark.createDataFrame([], RAW_PAGES).write.parquet(str(tmp_path / "pages"))
+        read_raw_pages(spark, str(tmp_path / "pages"))
+        assert int(spark.conf.get(name)) * 60_000 < 32 << 20  # pages have up to 60 kB of html
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)

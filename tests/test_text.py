@@ -38,6 +38,8 @@ def test_challenge_marker(spark):
     page = "<html><title>Just a Moment...</title><div id='cf-challenge-running'>"
     late = "x" * 3000 + "just a moment"
     assert _one(spark, [page, late, "<html>ok</html>"], T.challenge_marker) == ["just a moment", None, None]
+    later_first = "<html><div id='CF-Challenge'>Verify you are HUMAN"
+    assert _one(spark, [later_first, None], T.challenge_marker) == ["cf-challenge", None]
 
 
 def test_iso_utc(spark):
