@@ -150,3 +150,10 @@ def test_tables_are_looked_up_whole_and_comments_are_not_kept():
         assert _shape(again) == _shape(dom.parse_standard(f"<!-- {i} > {i} -->{html}"))
     assert len(dom._TAGS) == known
     assert len(again.page.blocks) == 1  # the table, not each of its rows
+
+
+def test_a_class_inside_and_outside_of_tables_is_found_in_page_order():
+    row = "<table><tr><td class='x'>{}</td></tr></table>"
+    html = "<p class='x'>1</p>" + row.format(2) + "<p class='x'>3</p>" + row.format(4) + "<p>a > b</p>"
+    for root in (dom.parse(html), dom.parse_standard(html), dom.parse(html[:-12])):
+        assert [n.text() for n in root.select(".x")] == ["1", "2", "3", "4"]
