selector_coverage: count elements before they are shuffled

Symptom: selector_coverage shuffled four times as many bytes as its page table holds.
Evidence: 49,643 pages of 0.07 GB shuffled 295 MB; the first stage sent 20.7 million rows, one for each element found, to count distinct positions.
Fix: Elements are numbered from 0 for each page and selector, so the greatest number gives the count, and each task sends one row for a page and selector.
Effect: at 1 GB of input CPU 5182 -> 4079 s, shuffle 5.34 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 71 -> 66 s, peak JVM execution memory of a task 638 -> 101 MB; at 6 GB of input CPU 27852 -> 20040 s, shuffle 35.46 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 7.86 -> 7.86 GB, longest task 64 -> 67 s, peak JVM execution memory of a task 1544 -> 504 MB; with hot keys, at 1 GB of input CPU 5217 -> 4157 s, shuffle 5.34 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 72 -> 73 s, peak JVM execution memory of a task 638 -> 101 MB.

@@ -24,8 +24,10 @@ SELECTORS = {
     "player_stats": ["table.stats-table", "img.flag"],
 }
 
+# A page's elements are numbered from 0 for each selector, so the last number tells how many there are, also where a page
+# landed twice. Each task then sends one row for a page and selector, not one for every element.
 ELEMENTS = """
-SELECT kind, day, page_id, e.selector, count(DISTINCT e.pos) AS elements
+SELECT kind, day, page_id, e.selector, CAST(max(e.pos) + 1 AS BIGINT) AS elements
 FROM {pages} JOIN {wanted} USING (kind), LATERAL page_elements(html, selectors) e
 GROUP BY kind, day, page_id, e.selector
 """

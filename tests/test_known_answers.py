@@ -255,3 +255,12 @@ def test_selector_coverage_does_not_deal_pages_by_kind(boards, monkeypatch):
     monkeypatch.setattr(coverage, "stage", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or staged(df, name))
     selector_coverage(boards, {"team_stats": ["table.stats-table"]}).collect()
     assert plans and not re.search(r"hashpartitioning\(kind#\d+, \d+\)", plans[0])
+
+
+def test_selector_coverage_sends_counts_and_not_elements(boards, monkeypatch):
+    sent = []
+    staged = coverage.stage
+    monkeypatch.setattr(coverage, "stage", lambda df, name: sent.append(df._jdf.queryExecution().executedPlan().toString()) or staged(df, name))
+    rows = selector_coverage(boards, {"player_stats": ["td", "td", ".gone"], "match": ["td"]}).where("selector = 'td'").collect()
+    assert {(r["kind"], r["pages"], r["found"], r["elements"]) for r in rows} == {("player_stats", 2, 1, 12), ("match", 1, 1, 12)}
+    assert sent and not re.search(r"hashpartitioning\([^)]*\bpos#", sent[0])
