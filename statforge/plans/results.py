force_rebuild_years: parse only the pages of matches in the chosen years

Symptom: Rebuilding three years took as much parsing as rebuilding all of them, so its cost grew with every year in the archive.
Evidence: Over 49,643 landed pages, parsing all 45,508 match pages took 64 of the tasks' seconds, far more than any other stage.
Fix: The listing and the page years tell which matches can have rows in the chosen years; only pages of those are parsed, in all their fetches.
Effect: at 1 GB of input CPU 2422 -> 1511 s, shuffle 0.73 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.32 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 286 -> 235 MB; at 6 GB of input CPU 10559 -> 5149 s, shuffle 4.45 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 8.43 -> 7.89 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 388 -> 474 MB; with hot keys, at 1 GB of input CPU 2434 -> 1469 s, shuffle 0.73 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.34 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 286 -> 235 MB.

@@ -76,6 +76,18 @@ def landed_from(raw: DataFrame, match_pages: bool = True) -> Landed:
     return Landed(pages, listing, rows, prefix, counted, mp)
 
 
+def landed_of_years(spark: SparkSession, data_dir: str, years: tuple[int, int]) -> Landed:
+    """``landed``, but only matches that can have rows in the given years have their pages parsed.
+
+    Headers and maps are of the year that the match is listed under, player rows of the year that its page is of.
+    """
+    src = landed(spark, data_dir, match_pages=False)
+    listed = src.chosen_per_match().where(F.year("date").between(*years))
+    fetched = src.pages.where((F.col("kind") == "match") & F.col("year").try_cast("int").between(*years))
+    src.match_pages = M.extract_match_pages(src.pages, listed.select("match_id").unionByName(fetched.select("match_id")))
+    return src
+
+
 def new_tables(src: Landed) -> dict[str, DataFrame]:
     """Header, map and player rows of every match with a latest usable page, each carrying its fetch order."""
     chosen = src.chosen_per_match()
@@ -171,7 +183,7 @@ def force_rebuild(spark: SparkSession, data_dir: str, years: tuple[int, int], pa
     """
     work = new_work_dir(spark, "rebuild")
     chosen_years = list(range(years[0], years[1] + 1))
-    fresh = new_tables(landed(spark, data_dir)) if parts else {}
+    fresh = new_tables(landed_of_years(spark, data_dir, years)) if parts else {}
     out = {}
     for part in PARTS:
         name, schema, keys = TABLES[part]

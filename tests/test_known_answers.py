@@ -15,10 +15,12 @@ from statforge.operators import boards as B
 from statforge.operators import coverage
 from statforge.operators import inspect as I
 from statforge.operators import listing as L
+from statforge.operators import match_pages as M
 from statforge.operators import warehouse as W
 from statforge.operators.coverage import selector_coverage
 from statforge.operators.history import history
 from statforge.plans import queries as q
+from statforge.plans import results as R
 from statforge.schemas import RAW_PAGES
 from statforge.session import new_work_dir
 from statforge.sources.dataset import Dataset
@@ -189,6 +191,22 @@ def test_force_rebuild(spark, folder):
     assert got == [(2019, 8, "E"), (2019, 8, "E"), (2020, 101, "Big Cup")]
 
 
+def test_a_rebuild_parses_only_matches_of_its_years(spark, monkeypatch):
+    folder, parsed = new_work_dir(spark, "t-years"), []
+    pages = [
+        _row(1, "results", listed(101), offset=0), _row(10, "match", MATCH, year="2019", match_id=101), _row(11, "match", MATCH, match_id=None),
+        _row(12, "match", MATCH, match_id=103), _row(12, "match", MATCH, match_id=103), _row(13, "match", MATCH, year="2019", match_id=104),
+        _row(14, "match", MATCH, match_id=105), _row(15, "match", MATCH, year="2019", match_id=105, minutes=5), _row(16, "match", MATCH, year="all", match_id=106),
+    ]
+    spark.createDataFrame(pages, RAW_PAGES).write.parquet(f"{folder}/raw_pages.parquet")
+    staged = M.stage
+    monkeypatch.setattr(M, "stage", lambda df, name: parsed.append((name, staged(df, name))) or parsed[-1][1])
+    got = {part: {(r["match_id"], r["year"]) for r in rows.collect()} for part, rows in R.force_rebuild(spark, folder, (2020, 2020)).items()}
+    # A match counts under the year it is listed in, its player rows under the year of its latest page.
+    assert got == {"matches": {(101, 2020)}, "maps": {(101, 2020)}, "stats": {(103, 2020)}}
+    assert {r["page_id"] for r in dict(parsed)["match-pages"].collect()} == {10, 12, 14, 15}
+
+
 def test_side_tables_stay_in_the_callers_folder(spark, folder, tmp_path):
     q.landed_page_read(spark, folder, str(tmp_path)).count()
     q.listing_rows(spark, folder, str(tmp_path)).count()
