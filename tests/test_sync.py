@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from statforge.operators import warehouse as W
 from statforge.operators.sync import sync
+from statforge.plans.staging import stage
 from statforge.schemas import MAP_RESULTS, MATCH_RESULTS, PLAYER_LINES
 from statforge.session import new_work_dir
 
@@ -41,3 +42,15 @@ def test_sync(spark):
     assert sync(new, folder).collect() == []
     # Into an empty warehouse, as after a stop that left nothing, a sync is a load.
     assert sync(new, new_work_dir(spark, "t-sync")).count() == sum(W.read_target(spark, fresh, t).count() for t in W.TARGETS)
+
+
+def test_new_rows_are_dealt_by_key_once(spark, monkeypatch):
+    plans = {}
+    monkeypatch.setattr("statforge.operators.sync.stage", lambda df, name: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}) or stage(df, name))
+    rows = sources(spark, [(1, "2020-01-01", 2020, 1, "X", "Y", 2, 0, "E")], [(1, 1, "Nuke", 16, 3, 2020)], [(1, 1, 1, "both", "ann", None, 2020)])
+    folder = new_work_dir(spark, "t-sync")
+    W.load_all(rows, folder)
+    assert sync(rows, folder).collect() == []
+    # One exchange for the new rows and one for the old ones; the list of changes needs none.
+    assert [plans["sync-" + t.name].count("Exchange hashpartitioning") for t in W.TARGETS] == [2, 2, 2]
+    assert "Exchange" not in plans["sync-changes"]
